@@ -73,10 +73,14 @@ def matrix_update_cells(previous: DataFrame, version: str, routed: DataFrame) ->
 
 def update_user_item_matrix(previous: DataFrame, version: str, routed: DataFrame) -> DataFrame:
     """The updated wide matrix: the snapshot's users (all-zero ones too) and
-    labels, plus new users and labels, with the new counts added."""
+    labels, plus new users and labels, with the new counts added.
+
+    The label list is the snapshot's columns plus the labels of the new
+    events only, so discovering it never runs the merge itself."""
     cells = matrix_update_cells(previous, version, routed)
     old_labels = [c for c in previous.columns if c != "uid"]
-    labels = sorted(set(old_labels) | set(label_list(cells)))
+    new_labels = label_list(user_item_counts(new_events(routed, version)))
+    labels = sorted(set(old_labels) | set(new_labels))
     # Every previous user keeps a row, even with no non-zero cell.
     keep_users = previous.select("uid", F.lit(None).cast("string").alias("label"), F.lit(0).cast("bigint").alias("count"))
     return widen_matrix(cells.unionByName(keep_users), labels)
@@ -97,13 +101,14 @@ def build_snapshot(spark: SparkSession, routed: DataFrame, output_dir: str) -> s
     return version
 
 
-def update_snapshot(spark: SparkSession, routed: DataFrame, output_dir: str) -> str | None:
-    """Add events after the latest snapshot and save under their latest day.
-    Writes nothing when no event is newer; never overwrites the version it
-    reads."""
+def update_snapshot(spark: SparkSession, routed: DataFrame, output_dir: str,
+                    new_version: str | None = None) -> str | None:
+    """Add events after the latest snapshot and save under their latest day
+    (or ``new_version`` when the caller knows it).  Writes nothing when no
+    event is newer; never overwrites the version it reads."""
     version, previous = snapshots.read_latest_snapshot(spark, output_dir)
     newer = new_events(routed, version)
-    new_version = latest_day(newer)
+    new_version = new_version or latest_day(newer)
     if new_version is None or new_version <= version:
         return None
     snapshots.write_snapshot(update_user_item_matrix(previous, version, newer), output_dir, new_version)
@@ -130,7 +135,7 @@ def daily_chain(spark: SparkSession, routed: DataFrame, output_dir: str) -> str
         return None
     version = build_snapshot(spark, routed.where(F.col("p_date") == F.lit(days[0])), output_dir)
     for day in days[1:]:
-        version = update_snapshot(spark, routed.where(F.col("p_date") == F.lit(day)), output_dir) or version
+        version = update_snapshot(spark, routed.where(F.col("p_date") == F.lit(day)), output_dir, day) or version
     return version
 
 
