@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.labels import age_bucket, normalize_label
 from clickmart.functions.urls import url_domain
+from clickmart.operators.partitioning import spread
 from clickmart.operators.reshape import flatten_visits, widen
 from clickmart.sources.tables import read_table
 
@@ -78,7 +79,7 @@ def write_mart_jdbc(mart: DataFrame, url: str, table: str, options: dict[str, st
 
 
 def _weblogs(spark, root):
-    return read_table(spark, root, "weblogs", ["uid", "visits"])
+    return spread(read_table(spark, root, "weblogs", ["uid", "visits"]))
 
 
 def _cats(spark, root):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.labels import normalize_label
+from clickmart.operators.partitioning import spread
 from clickmart.operators.reshape import unpivot_matrix, widen
 from clickmart.plans.routing import KINDS, route_events
 from clickmart.sources import snapshots
@@ -140,7 +141,7 @@ def daily_chain(spark: SparkSession, routed: DataFrame, output_dir: str) -> str
 
 
 def _routed(spark, root):
-    return route_events(read_table(spark, root, "shop_messages"))
+    return route_events(spread(read_table(spark, root, "shop_messages")))
 
 
 SNAPSHOT_VERSION = "20240314"

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from clickmart.functions.events import is_json_object, parse_event, value_text
 from clickmart.functions.labels import normalize_label
 from clickmart.functions.times import date_key, from_epoch_ms
+from clickmart.operators.partitioning import spread
 from clickmart.schemas import EVENT_FIELDS
 from clickmart.session import run_folder
 from clickmart.sources.tables import read_table
@@ -119,7 +120,7 @@ def records_from_offsets(records: DataFrame, start: str | int | dict[int, int] =
 
 
 def _records(spark, root):
-    return read_table(spark, root, "shop_messages")
+    return spread(read_table(spark, root, "shop_messages"))
 
 
 def parse_shop_messages_from_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.times import date_key
 from clickmart.plans.messages import parse_messages
+from clickmart.operators.partitioning import spread
 from clickmart.schemas import EVENT_FIELDS
 from clickmart.sources import files, fs
 from clickmart.sources.tables import read_table
@@ -85,7 +86,7 @@ def latest_event_date(routed: DataFrame, after: str | None = None) -> DataFrame:
 
 
 def _routed(spark, root):
-    return route_events(read_table(spark, root, "shop_messages"))
+    return route_events(spread(read_table(spark, root, "shop_messages")))
 
 
 def route_events_from_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.events import parse_event, price_amount, value_text
 from clickmart.functions.times import from_epoch_ms
+from clickmart.operators.partitioning import spread
 from clickmart.sources.tables import read_table
 
 WINDOW = "1 hour"
@@ -85,7 +86,7 @@ def approx_unique_visitors(events: DataFrame, window: str = WINDOW, lg_k: int =
 
 
 def _events(spark, root):
-    return timed_events(read_table(spark, root, "shop_messages", ["value", "timestamp"]))
+    return timed_events(spread(read_table(spark, root, "shop_messages", ["value", "timestamp"])))
 
 
 def windowed_sales_batch_from_tables(spark: SparkSession, root: str) -> DataFrame:
