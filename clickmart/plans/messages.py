@@ -80,9 +80,9 @@ def quarantine_reason() -> F.Column:
 
 def quarantine_bad_messages(records: DataFrame) -> DataFrame:
     """Records that cannot yield an event, with the reason and the value
-    decoded as text."""
-    return (records.select("partition", "offset", quarantine_reason().alias("reason"),
-                           value_text(F.col("value")).alias("value_text"))
+    decoded as UTF-8 text (invalid byte sequences shown as U+FFFD)."""
+    text = F.make_valid_utf8(value_text(F.col("value")))
+    return (records.select("partition", "offset", quarantine_reason().alias("reason"), text.alias("value_text"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -97,8 +97,9 @@ def routed_partition_counts_from_tables(spark: SparkSession, root: str) -> DataF
     return routed_partition_counts(_routed(spark, root))
 
 
-def latest_event_date_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    return latest_event_date(_routed(spark, root))
+def latest_event_date_from_tables(spark: SparkSession, root: str, after: str | None = "20240314") -> DataFrame:
+    """The version an update of the 20240314 snapshot would name."""
+    return latest_event_date(_routed(spark, root), after)
 
 
 def read_routed_events_from_tables(spark: SparkSession, root: str, kind: str = "view") -> DataFrame:

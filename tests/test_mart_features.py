@@ -87,3 +87,19 @@ def test_vector_laws(spark, sf001):
 def test_empty_input_gives_empty_vectors(spark):
     empty = weblogs(spark, [("u1", [])])
     assert features.domain_count_vectors(features.feature_visits(empty)).count() == 0
+
+
+def test_window_form_matches_grouped_shares(spark, sf001):
+    from clickmart.functions.times import hour_of_day
+    from clickmart.operators.windows import hour_band_share, partition_count
+    visits = features._visits(spark, sf001)
+    h = hour_of_day(F.col("timestamp"))
+    per_row = visits.select("uid", partition_count("uid").alias("visits"),
+                            hour_band_share("uid", h, 9, 18).alias("work"),
+                            hour_band_share("uid", h, 18, 24).alias("evening")).distinct()
+    grouped = {r.uid: r for r in features.visit_hour_band_shares(visits).collect()}
+    for r in per_row.collect():
+        g = grouped[r.uid]
+        assert r.visits == g.visits
+        assert r.work == pytest.approx(g.web_fraction_work_hours)
+        assert r.evening == pytest.approx(g.web_fraction_evening_hours)
