@@ -188,3 +188,17 @@ def daily_chain_cells(spark: SparkSession, routed: DataFrame, output_dir: str) -
 def user_item_matrix_daily_chain_from_tables(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.session import run_folder
     return daily_chain_cells(spark, _routed(spark, root), run_folder(spark, "matrix-chain"))
+
+
+def _user_item_counts_sql() -> str:
+    from clickmart.plans.routing import ROUTE_EVENTS_SQL
+    return f"""
+SELECT uid, event_type || '_' || lower(translate(item_id, '- ', '__')) AS label, count(*) AS events
+FROM ({ROUTE_EVENTS_SQL}) r
+WHERE uid IS NOT NULL AND item_id IS NOT NULL
+GROUP BY ALL
+"""
+
+
+# DuckDB statement of the long user x item counts.
+USER_ITEM_COUNTS_SQL = _user_item_counts_sql()

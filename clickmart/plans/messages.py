@@ -16,16 +16,19 @@ from clickmart.functions.events import is_json_object, parse_event, value_text
 from clickmart.functions.labels import normalize_label
 from clickmart.functions.times import date_key, from_epoch_ms
 from clickmart.operators.partitioning import spread
-from clickmart.schemas import EVENT_FIELDS
 from clickmart.session import run_folder
 from clickmart.sources.tables import read_table
 
 
+# Column order of parsed messages.
+PARSED_ORDER = ["category", "event_type", "item_id", "item_price", "uid", "timestamp"]
+
+
 def parse_messages(records: DataFrame) -> DataFrame:
     """(partition, offset, six event fields) for every record; a value that
     is NULL, empty or not a JSON object gives NULL fields but keeps its row."""
     event = parse_event(value_text(F.col("value")))
-    return records.select("partition", "offset", *[event[f].alias(f) for f in EVENT_FIELDS])
+    return records.select("partition", "offset", *[event[f].alias(f) for f in PARSED_ORDER])
 
 
 def parse_messages_inferred(spark: SparkSession, records: DataFrame) -> DataFrame:
@@ -145,3 +148,38 @@ def item_labels_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def read_messages_from_offset_from_tables(spark: SparkSession, root: str, start=100) -> DataFrame:
     return records_from_offsets(_records(spark, root), start)
+
+
+# DuckDB statement of the declared-schema parse over a ``shop_messages``
+# view: fields of a JSON object value, a number price in its own spelling, a
+# whole-number time; anything else NULL.
+PARSED_EVENTS_SQL = r"""
+WITH raw AS (
+  SELECT "partition", "offset", "timestamp" AS arrival, decode(value) AS v FROM shop_messages),
+valid AS (
+  SELECT *, CASE WHEN json_valid(v) THEN v END AS jv FROM raw),
+objects AS (
+  SELECT "partition", "offset", arrival, CASE WHEN json_type(jv) = 'OBJECT' THEN jv END AS j FROM valid)
+SELECT "partition", "offset", arrival,
+  json_extract_string(j, '$.category') AS category,
+  json_extract_string(j, '$.event_type') AS event_type,
+  json_extract_string(j, '$.item_id') AS item_id,
+  CASE WHEN json_type(j, '$.item_price') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+       THEN regexp_extract(j, '"item_price"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]', 1)
+       ELSE json_extract_string(j, '$.item_price') END AS item_price,
+  json_extract_string(j, '$.uid') AS uid,
+  CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(j, '$.timestamp') AS BIGINT) END AS "timestamp"
+FROM objects
+"""
+
+PARSE_SHOP_MESSAGES_SQL = f"""
+SELECT "partition", "offset", category, event_type, item_id, item_price, uid, "timestamp"
+FROM ({PARSED_EVENTS_SQL}) e
+"""
+
+ITEM_LABELS_SQL = f"""
+SELECT item_id, 'view_' || lower(translate(item_id, '- ', '__')) AS view_label,
+       'buy_' || lower(translate(item_id, '- ', '__')) AS buy_label
+FROM (SELECT DISTINCT item_id FROM ({PARSED_EVENTS_SQL}) e WHERE item_id IS NOT NULL) i
+"""

@@ -109,3 +109,30 @@ def read_routed_events_from_tables(spark: SparkSession, root: str, kind: str = "
     prefix = run_folder(spark, "routed")
     write_routed(spark, _routed(spark, root), prefix)
     return read_routed_events(spark, prefix, kind)
+
+
+def _routed_sql() -> str:
+    from clickmart.plans.messages import PARSED_EVENTS_SQL
+    return f"""
+SELECT category, event_type, item_id, item_price, "timestamp", uid,
+       strftime(DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER), '%Y%m%d') AS date,
+       strftime(DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER), '%Y%m%d') AS p_date,
+       event_type AS kind
+FROM ({PARSED_EVENTS_SQL}) e
+WHERE event_type IN ('buy', 'view')
+"""
+
+
+# DuckDB statements of the routed rows and their summaries.
+ROUTE_EVENTS_SQL = _routed_sql()
+
+ROUTED_PARTITION_COUNTS_SQL = f"""
+SELECT kind, p_date, count(*) AS records, count_if(uid IS NULL) AS null_uids
+FROM ({ROUTE_EVENTS_SQL}) r GROUP BY kind, p_date
+"""
+
+LATEST_EVENT_DATE_AFTER_SNAPSHOT_SQL = f"""
+SELECT max(date) AS version, count(*) AS records
+FROM ({ROUTE_EVENTS_SQL}) r WHERE date > '20240314'
+HAVING count(*) > 0
+"""
