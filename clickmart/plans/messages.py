@@ -48,8 +48,10 @@ def parse_messages_inferred(spark: SparkSession, records: DataFrame) -> DataFram
     if not schema.fields:
         return valid.select("partition", "offset")
     parsed = F.from_json(F.col("text"), schema)
+    known = [f for f in PARSED_ORDER if f in schema.fieldNames()]
+    ordered = [schema[f] for f in known] + [f for f in schema.fields if f.name not in known]
     columns = []
-    for field in schema.fields:
+    for field in ordered:
         value = parsed[field.name]
         if isinstance(field.dataType, T.StringType):
             value = _number_as_written(F.col("text"), field.name, value)
