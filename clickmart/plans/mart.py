@@ -17,6 +17,7 @@ from clickmart.functions.labels import age_bucket, normalize_label
 from clickmart.functions.urls import url_domain
 from clickmart.operators.partitioning import spread
 from clickmart.operators.reshape import flatten_visits, widen
+from clickmart.session import checkpointed
 from clickmart.sources.tables import read_table
 
 
@@ -59,10 +60,13 @@ def _labels(cells: DataFrame) -> list[str]:
 
 def client_mart(clients: DataFrame, shop_visits: DataFrame, weblogs: DataFrame,
                 domain_cats: DataFrame, fill: int | None = None) -> DataFrame:
-    """The mart; ``fill`` replaces the NULLs of absent sides when given."""
-    shop = _category_counts(shop_visits.where(F.col("uid").isNotNull())
-                            .select("uid", normalize_label("shop_", F.col("category")).alias("label")))
-    web = _category_counts(visit_categories(weblogs, domain_cats).select("uid", "label"))
+    """The mart; ``fill`` replaces the NULLs of absent sides when given.
+
+    The per-(uid, category) counts of each side are checkpointed once, then
+    read for their label list and for widening."""
+    shop = checkpointed(_category_counts(shop_visits.where(F.col("uid").isNotNull())
+                                         .select("uid", normalize_label("shop_", F.col("category")).alias("label"))))
+    web = checkpointed(_category_counts(visit_categories(weblogs, domain_cats).select("uid", "label")))
     shop_labels, web_labels = _labels(shop), _labels(web)
     mart = (client_age_buckets(clients)
             .join(widen(shop, "uid", "label", "count", shop_labels), "uid", "left")

@@ -19,6 +19,7 @@ from clickmart.functions.labels import normalize_label
 from clickmart.operators.partitioning import spread
 from clickmart.operators.reshape import unpivot_matrix, widen
 from clickmart.plans.routing import KINDS, route_events
+from clickmart.session import checkpointed
 from clickmart.sources import snapshots
 from clickmart.sources.tables import read_table
 
@@ -47,8 +48,10 @@ def widen_matrix(cells: DataFrame, labels: list[str] | None = None) -> DataFrame
 
 
 def user_item_matrix(routed: DataFrame) -> DataFrame:
-    """The full matrix from all routed events."""
-    return widen_matrix(user_item_counts(routed).withColumnRenamed("events", "count"))
+    """The full matrix from all routed events.  The long counts are
+    checkpointed once and feed both the label list and the widening."""
+    counts = checkpointed(user_item_counts(routed).withColumnRenamed("events", "count"))
+    return widen_matrix(counts)
 
 
 def matrix_cells(matrix: DataFrame) -> DataFrame:
@@ -78,9 +81,12 @@ def update_user_item_matrix(previous: DataFrame, version: str, routed: DataFrame
 
     The label list is the snapshot's columns plus the labels of the new
     events only, so discovering it never runs the merge itself."""
-    cells = matrix_update_cells(previous, version, routed)
+    new_counts = checkpointed(user_item_counts(new_events(routed, version)))
+    old = matrix_cells(previous).where(F.col("count") != 0)
+    cells = (old.unionByName(new_counts.select("uid", "label", F.col("events").alias("count")))
+             .groupBy("uid", "label").agg(F.sum("count").cast("bigint").alias("count")))
     old_labels = [c for c in previous.columns if c != "uid"]
-    new_labels = label_list(user_item_counts(new_events(routed, version)))
+    new_labels = label_list(new_counts)
     labels = sorted(set(old_labels) | set(new_labels))
     # Every previous user keeps a row, even with no non-zero cell.
     keep_users = previous.select("uid", F.lit(None).cast("string").alias("label"), F.lit(0).cast("bigint").alias("count"))

@@ -59,3 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Write ``df`` to the shared checkpoint folder now and return the
+    DataFrame reading it back, cutting its lineage.
+
+    Used for aggregated intermediates that two passes read (a label list,
+    then the widened result), so the raw input is scanned once; a lost
+    executor re-reads the checkpoint instead of recomputing the input."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
