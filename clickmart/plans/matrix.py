@@ -136,16 +136,34 @@ def users_items_job(spark: SparkSession, input_dir: str, output_dir: str, update
 
 def daily_chain(spark: SparkSession, routed: DataFrame, output_dir: str) -> str | None:
     """Replay the matrix day by day: build on the first event day, then one
-    update per later day, each written as its own snapshot folder."""
-    days = sorted(r[0] for r in routed.select("p_date").where(F.col("p_date").isNotNull()).distinct().collect())
+    update per later day, each written as its own snapshot folder.
+
+    The routed records are first written once, partitioned by day, beside
+    the snapshots; every step then reads only its day's folder."""
+    from clickmart.session import run_folder
+    days_dir = run_folder(spark, "routed-days")
+    routed.where(F.col("p_date").isNotNull()).write.partitionBy("p_date").parquet(days_dir)
+    by_day = spark.read.schema(routed.schema).parquet(days_dir)
+    days = sorted(r[0] for r in by_day.select("p_date").distinct().collect())
     if not days:
         return None
-    version = build_snapshot(spark, routed.where(F.col("p_date") == F.lit(days[0])), output_dir)
+    version = build_snapshot(spark, by_day.where(F.col("p_date") == F.lit(days[0])), output_dir)
     for day in days[1:]:
-        version = update_snapshot(spark, routed.where(F.col("p_date") == F.lit(day)), output_dir, day) or version
+        version = update_snapshot(spark, by_day.where(F.col("p_date") == F.lit(day)), output_dir, day) or version
     return version
 
 
+def daily_chain_cells(spark: SparkSession, routed: DataFrame, output_dir: str) -> DataFrame:
+    """Run ``daily_chain`` and return its final snapshot as (version, uid,
+    label, count) cells with a positive count."""
+    version = daily_chain(spark, routed, output_dir)
+    if version is None:
+        return spark.createDataFrame([], "version STRING, uid STRING, label STRING, count BIGINT")
+    final = snapshots.read_snapshot(spark, output_dir, version)
+    return (matrix_cells(final).where(F.col("count") > 0)
+            .select(F.lit(version).alias("version"), "uid", "label", "count"))
+
+
 def _routed(spark, root):
     return route_events(spread(read_table(spark, root, "shop_messages")))
 
@@ -180,17 +198,6 @@ FROM (UNPIVOT matrix_snapshot ON COLUMNS(* EXCLUDE (uid)) INTO NAME label VALUE
 """
 
 
-def daily_chain_cells(spark: SparkSession, routed: DataFrame, output_dir: str) -> DataFrame:
-    """Run ``daily_chain`` and return its final snapshot as (version, uid,
-    label, count) cells with a positive count."""
-    version = daily_chain(spark, routed, output_dir)
-    if version is None:
-        return spark.createDataFrame([], "version STRING, uid STRING, label STRING, count BIGINT")
-    final = snapshots.read_snapshot(spark, output_dir, version)
-    return (matrix_cells(final).where(F.col("count") > 0)
-            .select(F.lit(version).alias("version"), "uid", "label", "count"))
-
-
 def user_item_matrix_daily_chain_from_tables(spark: SparkSession, root: str) -> DataFrame:
     from clickmart.session import run_folder
     return daily_chain_cells(spark, _routed(spark, root), run_folder(spark, "matrix-chain"))
