@@ -103,3 +103,34 @@ def test_window_form_matches_grouped_shares(spark, sf001):
         assert r.visits == g.visits
         assert r.work == pytest.approx(g.web_fraction_work_hours)
         assert r.evening == pytest.approx(g.web_fraction_evening_hours)
+
+
+def test_categories_match_brute_force_on_odd_tables(spark):
+    import collections
+    import os
+
+    import pyarrow.parquet as pq
+
+    from conftest import data_dir
+    from test_functions import decoded_domain
+    root = data_dir("odd")
+    cats = collections.defaultdict(set)
+    for r in pq.read_table(os.path.join(root, "domain_cats.parquet")).to_pylist():
+        cats[r["domain"]].add(r["category"])
+    visits, users = collections.Counter(), collections.defaultdict(set)
+    matched = collections.Counter()
+    for row in pq.read_table(os.path.join(root, "weblogs.parquet")).to_pylist():
+        for v in row["visits"] or []:
+            if row["uid"] is None or v["url"] is None:
+                continue
+            d = decoded_domain(v["url"])
+            if d in cats:
+                for c in cats[d]:
+                    matched[(row["uid"], d, c)] += 1
+            else:
+                visits[d] += 1
+                users[d].add(row["uid"])
+    got = collections.Counter((r.uid, r.domain, r.category) for r in mart.visit_categories_from_tables(spark, root).collect())
+    assert got == matched
+    missing = {r.domain: (r.visits, r.users) for r in mart.uncategorised_domains_from_tables(spark, root).collect()}
+    assert missing == {d: (visits[d], len(users[d])) for d in visits}

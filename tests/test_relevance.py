@@ -37,7 +37,9 @@ def test_empty_segment_gives_null_relevance(spark):
     assert relevance.segment_row_total(logs, empty).first().segment_rows == 0
 
 
-def test_counts_match_brute_force(spark, sf0001):
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_counts_match_brute_force(spark, sf):
+    sf0001 = data_dir(sf)
     logs = pq.read_table(os.path.join(sf0001, "url_logs.parquet")).to_pylist()
     seg = {u for r in pq.read_table(os.path.join(sf0001, "segment_lists.parquet")).to_pylist()
            for u in (r["autousers"] or []) if u is not None}
@@ -54,10 +56,14 @@ def test_counts_match_brute_force(spark, sf0001):
     total = sum(seg_rows.values())
     rel = {r.domain: r.relevance for r in relevance.domain_relevance_all_from_tables(spark, sf0001).collect()}
     for d in rows:
+        if total == 0:
+            assert rel[d] is None
+            continue
         assert rel[d] == pytest.approx(seg_rows[d] ** 2 / (rows[d] * total))
         assert 0.0 <= rel[d] <= 1.0
     top = relevance.domain_relevance_from_tables(spark, sf0001).collect()
-    want = sorted(rows, key=lambda d: (-seg_rows[d] ** 2 / (rows[d] * total), d.encode()))[:200]
+    score = (lambda d: 0.0) if total == 0 else (lambda d: -seg_rows[d] ** 2 / (rows[d] * total))
+    want = sorted(rows, key=lambda d: (score(d), d.encode()))[:200]
     assert [r.domain for r in top] == want
     assert [r.rank for r in top] == list(range(1, len(want) + 1))
 
