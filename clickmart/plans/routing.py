@@ -56,11 +56,17 @@ def write_routed(spark: SparkSession, routed: DataFrame, output_prefix: str) ->
     fs.delete_own(spark, staging)
 
 
-def route_events_job(spark: SparkSession, records: DataFrame, output_prefix: str) -> DataFrame:
+def route_events_job(spark: SparkSession, records: DataFrame, output_prefix: str,
+                     quarantine: bool = True) -> DataFrame:
     """Route a bounded read of the topic (see ``sources.kafka``) into the
-    output folders and return the routed rows."""
+    output folders and return the routed rows.  Messages that cannot yield
+    an event are written as JSON lines to ``quarantine/`` beside them, with
+    the reason, so the run can report them."""
+    from clickmart.plans.messages import quarantine_bad_messages
     routed = route_events(records)
     write_routed(spark, routed, output_prefix)
+    if quarantine:
+        quarantine_bad_messages(records).write.mode("errorifexists").json(f"{output_prefix.rstrip('/')}/quarantine")
     return routed
 
 

@@ -34,6 +34,8 @@ def test_routing_round_trip(spark, tmp_path):
     assert sorted((r.p_date or "", r.date or "") for r in view) == [("", ""), ("20191231", "20191231")]
     assert [(r.p_date, r.item_price, r.uid) for r in buy] == [("20200101", "5.50", "u1")]
     assert (tmp_path / "routed" / "view" / "p_date=20191231").is_dir()
+    quarantined = spark.read.json(prefix + "/quarantine").collect()
+    assert sorted((r.offset, r.reason) for r in quarantined) == [(4, "no_timestamp"), (5, "null_value")]
     with pytest.raises(routing.OutputExists):
         routing.write_routed(spark, routed, prefix)
     counts = {(r.kind, r.p_date): (r.records, r.null_uids) for r in routing.routed_partition_counts(routed).collect()}
