@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.schemas import SHOP_EVENT
@@ -45,3 +45,22 @@ def parse_event(text: Column) -> Column:
 def price_amount(price: Column) -> Column:
     """The price as a number; NULL or non-numeric text gives NULL."""
     return price.try_cast("double")
+
+
+def with_event_fields(records: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """``keep`` columns plus the six parsed event fields (see ``parse_event``).
+
+    The JSON text is parsed once per record: the parsed struct goes through
+    a one-element ``inline``, which stops the optimizer from splitting the
+    parse into one ``from_json`` per extracted field."""
+    text = value_text(F.col(value))
+    staged = records.select(*keep, text.alias("_text"), F.inline(F.array(F.from_json(text, SHOP_EVENT))))
+    ok = is_json_object(F.col("_text"))
+    raw = F.regexp_extract(F.col("_text"), _RAW_NUMBER_PRICE, 1)
+    same_number = F.coalesce(raw.try_cast("double") == F.col("item_price").try_cast("double"), F.lit(False))
+    price = F.when((raw != "") & same_number, raw).otherwise(F.col("item_price"))
+    fields = {f: F.col(f) for f in ("category", "event_type", "item_id")}
+    fields["item_price"] = price
+    fields["uid"] = F.col("uid")
+    fields["timestamp"] = F.col("timestamp")
+    return staged.select(*keep, *[F.when(ok, c).alias(name) for name, c in fields.items()])

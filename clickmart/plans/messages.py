@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmart.functions.events import is_json_object, parse_event, value_text
+from clickmart.functions.events import is_json_object, value_text, with_event_fields
 from clickmart.functions.labels import normalize_label
 from clickmart.functions.times import date_key, from_epoch_ms
 from clickmart.operators.partitioning import spread
@@ -27,8 +27,7 @@ PARSED_ORDER = ["category", "event_type", "item_id", "item_price", "uid", "times
 def parse_messages(records: DataFrame) -> DataFrame:
     """(partition, offset, six event fields) for every record; a value that
     is NULL, empty or not a JSON object gives NULL fields but keeps its row."""
-    event = parse_event(value_text(F.col("value")))
-    return records.select("partition", "offset", *[event[f].alias(f) for f in PARSED_ORDER])
+    return with_event_fields(records, ["partition", "offset"]).select("partition", "offset", *PARSED_ORDER)
 
 
 def parse_messages_inferred(spark: SparkSession, records: DataFrame) -> DataFrame:
@@ -72,22 +71,24 @@ def _regex_escape(s: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch != "_" else ch for ch in s)
 
 
-def quarantine_reason() -> F.Column:
-    """Why a record cannot yield an event, else NULL."""
+def quarantine_reason(event_time: F.Column) -> F.Column:
+    """Why a record cannot yield an event (given its parsed event time),
+    else NULL."""
     value = F.col("value")
     text = value_text(value)
-    event = parse_event(text)
     return (F.when(value.isNull(), "null_value")
             .when(F.length(value) == 0, "empty_value")
             .when(~F.is_valid_utf8(text) | ~is_json_object(text), "bad_json")
-            .when(event["timestamp"].isNull(), "no_timestamp"))
+            .when(event_time.isNull(), "no_timestamp"))
 
 
 def quarantine_bad_messages(records: DataFrame) -> DataFrame:
     """Records that cannot yield an event, with the reason and the value
     decoded as UTF-8 text (invalid byte sequences shown as U+FFFD)."""
+    parsed = with_event_fields(records, ["partition", "offset", "value"])
     text = F.make_valid_utf8(value_text(F.col("value")))
-    return (records.select("partition", "offset", quarantine_reason().alias("reason"), text.alias("value_text"))
+    return (parsed.select("partition", "offset", quarantine_reason(F.col("timestamp")).alias("reason"),
+                          text.alias("value_text"))
             .where(F.col("reason").isNotNull()))
 
 

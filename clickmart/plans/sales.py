@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.functions.events import parse_event, price_amount, value_text
+from clickmart.functions.events import price_amount, with_event_fields
 from clickmart.functions.times import from_epoch_ms
 from clickmart.operators.partitioning import spread
 from clickmart.sources.tables import read_table
@@ -27,9 +27,8 @@ MESSAGE_FIELDS = ["revenue", "visitors", "purchases", "aov", "start_ts", "end_ts
 def timed_events(records: DataFrame) -> DataFrame:
     """Events with a non-NULL time: event fields, ``event_time`` and the
     record's arrival time."""
-    event = parse_event(value_text(F.col("value")))
-    return (records.select(event.alias("e"), F.col("timestamp").alias("arrival"))
-            .select("e.*", "arrival")
+    arrivals = records.select("value", F.col("timestamp").alias("arrival"))
+    return (with_event_fields(arrivals, ["arrival"])
             .where(F.col("timestamp").isNotNull())
             .withColumn("event_time", from_epoch_ms(F.col("timestamp"))))
 

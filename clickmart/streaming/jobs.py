@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.plans.matrix import user_item_counts
-from clickmart.functions.events import parse_event, value_text
+from clickmart.functions.events import with_event_fields
 from clickmart.plans.routing import KINDS, ROUTED_COLUMNS, route_events
 from clickmart.plans.sales import keyed_messages, timed_events, windowed_sales
 from clickmart.streaming import tables
@@ -99,10 +99,8 @@ def start_user_item_counts(records: DataFrame, table: str, checkpoint: str, trig
 
 def ingest_rows(records: DataFrame) -> DataFrame:
     """Parsed messages with their arrival time, as the ingest table holds them."""
-    event = parse_event(value_text(F.col("value")))
-    fields = ["category", "event_type", "item_id", "item_price", "uid", "timestamp"]
-    return records.select("partition", "offset", F.col("timestamp").alias("arrival"),
-                          *[event[f].alias(f) for f in fields])
+    arrivals = records.select("partition", "offset", "value", F.col("timestamp").alias("arrival"))
+    return with_event_fields(arrivals, ["partition", "offset", "arrival"])
 
 
 def start_ingest(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
