@@ -40,16 +40,12 @@ def test_two_category_domain_counts_in_both(spark, sf001):
 def test_flat_visits_row_count(spark, sf001):
     from clickmart.sources.tables import read_table
     logs = read_table(spark, sf001, "weblogs")
-    want = logs.select(F.sum(F.coalesce(F.size("visits"), F.lit(0)).cast("long"))).first()[0]
-    # size() of a NULL array is -1 under the legacy setting; count elements directly
     want = logs.select(F.explode("visits")).count()
     assert mart.flat_visits_from_tables(spark, sf001).count() == want
 
 
 def test_features_worked_example(spark):
-    logs = weblogs(spark, [("u1", [(T + 9 * H - 1000 + 8 * 0, "http://www.b.ru/"), (T + 9 * H, "http://B.ru/"),
-                                   (T + 10 * H, "junk"), (T + 18 * H - 1000, "http://a.ru/"), (T + 18 * H, "http://c.ru/")])])
-    # 08:59:59 on the first visit
+    # visits at 08:59:59, 09:00:00, 10:00:00 (junk), 17:59:59 and 18:00:00
     logs = weblogs(spark, [("u1", [(T + 8 * H + 3599000, "http://www.b.ru/"), (T + 9 * H, "http://B.ru/"),
                                    (T + 10 * H, "junk"), (T + 17 * H + 3599000, "http://a.ru/"),
                                    (T + 18 * H, "http://c.ru/")])])

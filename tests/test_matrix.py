@@ -51,8 +51,6 @@ def test_incremental_equals_full(spark, sf001, tmp_path):
 
 
 def test_unpivot_then_widen_changes_nothing(spark, sf001):
-    snap = matrix._routed  # keep the import graph simple
-    del snap
     from clickmart.sources.tables import read_table
     original = read_table(spark, sf001, "matrix_snapshot")
     cells = matrix.matrix_cells(original)
