@@ -21,14 +21,20 @@ def count_vectors(pair_counts: DataFrame, vocabulary: DataFrame, key: str, term:
                   count: str, users: DataFrame) -> DataFrame:
     """One ``array<double>`` per key: the count of each vocabulary slot's term.
 
-    ``pair_counts`` holds (key, term, count) already summed, so each key's
-    group holds at most one entry per vocabulary slot (k at most) after the
-    join with the vocabulary, which is k rows and so a safe broadcast.
-    Keys in ``users`` without any vocabulary term get an all-zero vector."""
-    size = vocabulary.agg(F.count(F.lit(1))).scalar()
-    hits = (pair_counts.join(F.broadcast(vocabulary.select("slot", term)), term, "inner")
+    The vocabulary is at most k rows (a top-k), so it is computed once,
+    collected, and joined back as a small local relation that Spark
+    broadcasts; the vector length is then a constant.  ``pair_counts`` holds
+    (key, term, count) already summed, so after that join each key's group
+    holds at most one entry per slot.  Keys in ``users`` without any
+    vocabulary term get an all-zero vector."""
+    spark = pair_counts.sparkSession
+    slots = vocabulary.select("slot", term).collect()
+    size = len(slots)
+    if size == 0:
+        return users.select(key, F.array().cast("array<double>").alias("features"))
+    local = spark.createDataFrame(slots, f"slot INT, {term} STRING")
+    hits = (pair_counts.join(F.broadcast(local), term, "inner")
             .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("slot", F.col(count).cast("double")))).alias("m")))
-    slots = F.when(size > 0, F.sequence(F.lit(0), size - F.lit(1))).otherwise(F.array().cast("array<int>"))
-    vector = F.transform(F.col("slots"), lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
-    joined = users.select(key).join(hits, key, "left").withColumn("slots", slots)
-    return joined.select(key, vector.alias("features"))
+    vector = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                         lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
+    return users.select(key).join(hits, key, "left").select(key, vector.alias("features"))
