@@ -33,27 +33,18 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def quote_text(text: str) -> str:
-    """A string literal for a SQL expression."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def widen(cells: DataFrame, key: str, label: str, value: str, labels: list[str]) -> DataFrame:
     """Turn long (key, label, value) cells into one column per label, in the
     given order, with 0 for missing cells.
 
-    Each key's cells are summed per label and gathered into one map (at most
-    one entry per label, a bounded set), and the columns are read from it in
-    a single projection built as one expression list, which keeps planning
-    fast with hundreds of labels."""
+    With the labels given, Spark plans a two-phase pivot (a grouped sum per
+    (key, label) with map-side combining, then one pass placing each sum in
+    its slot), and no job runs to discover the labels.  Rows whose label is
+    not listed (a NULL label, for instance) still give their key a row."""
     if not labels:
         return cells.select(key).distinct()
-    summed = cells.groupBy(key, label).agg(F.sum(value).alias("_v"))
-    maps = summed.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(
-            F.when(F.col(label).isNotNull(), F.struct(F.col(label), F.col("_v"))))).alias("_m"))
-    columns = [f"CAST(coalesce(_m[{quote_text(n)}], 0) AS BIGINT) AS {quote_name(n)}" for n in labels]
-    return maps.selectExpr(quote_name(key), *columns)
+    wide = cells.groupBy(key).pivot(label, labels).agg(F.sum(value))
+    return wide.na.fill(0, subset=[quote_name(n) for n in labels])
 
 
 def unpivot_matrix(matrix: DataFrame, key: str = "uid", label: str = "label", value: str = "count") -> DataFrame:
@@ -63,4 +54,4 @@ def unpivot_matrix(matrix: DataFrame, key: str = "uid", label: str = "label", va
     columns = [c for c in matrix.columns if c != key]
     if not columns:
         return matrix.select(key).withColumn(label, F.lit(None).cast("string")).withColumn(value, F.lit(None).cast("bigint")).limit(0)
-    return matrix.unpivot(key, columns, label, value)
+    return matrix.unpivot(key, [F.col(quote_name(c)) for c in columns], label, value)

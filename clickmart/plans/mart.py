@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.labels import age_bucket, normalize_label
 from clickmart.functions.urls import url_domain
 from clickmart.operators.partitioning import spread
-from clickmart.operators.reshape import flatten_visits, widen
+from clickmart.operators.reshape import flatten_visits, quote_name, widen
 from clickmart.session import checkpointed
 from clickmart.sources.tables import read_table
 
@@ -72,7 +72,7 @@ def client_mart(clients: DataFrame, shop_visits: DataFrame, weblogs: DataFrame,
             .join(widen(shop, "uid", "label", "count", shop_labels), "uid", "left")
             .join(widen(web, "uid", "label", "count", web_labels), "uid", "left"))
     if fill is not None:
-        mart = mart.na.fill(fill, subset=shop_labels + web_labels)
+        mart = mart.na.fill(fill, subset=[quote_name(n) for n in shop_labels + web_labels])
     return mart
 
 

@@ -80,3 +80,21 @@ def test_long_counts_pivot_to_matrix(spark, sf001):
 def test_unknown_mode_is_rejected(spark, tmp_path):
     with pytest.raises(matrix.UnknownMode):
         matrix.users_items_job(spark, str(tmp_path), str(tmp_path), 2)
+
+
+def test_awkward_label_names_round_trip(spark):
+    from clickmart.operators.reshape import unpivot_matrix, widen
+    # made-up labels with a dot, a backtick, a space and a non-ASCII letter
+    cells = spark.createDataFrame([("u1", "view_a.b", 2), ("u2", "buy_x`y", 1), ("u2", "view_é 1", 3), ("u3", None, 0)],
+                                  "uid string, label string, count bigint")
+    labels = sorted(["view_a.b", "buy_x`y", "view_é 1"])
+    wide = widen(cells, "uid", "label", "count", labels)
+    assert wide.columns == ["uid"] + labels
+    back = {(r.uid, r.label): r["count"] for r in unpivot_matrix(wide).collect()}
+    assert back == {(u, lab): {("u1", "view_a.b"): 2, ("u2", "buy_x`y"): 1, ("u2", "view_é 1"): 3}.get((u, lab), 0)
+                    for u in ("u1", "u2", "u3") for lab in labels}
+    matrix_frame = wide
+    logs = spark.createDataFrame([("u1", [(0, "http://a.ru/")])], "uid string, visits array<struct<timestamp:bigint,url:string>>")
+    from clickmart.plans import features
+    row = features.user_features(logs, matrix_frame, k=1).first()
+    assert row["view_a.b"] == 2
