@@ -26,6 +26,21 @@ INGEST_SCHEMA = ("partition INT, offset BIGINT, arrival TIMESTAMP, category STRI
                  "item_id STRING, item_price STRING, uid STRING, timestamp BIGINT")
 
 
+def sales_table(folder: str) -> tables.StreamTable:
+    """Hourly windows, each row replaced by its newest values."""
+    return tables.StreamTable(folder, SALES_SCHEMA, ("start_ts",), "replace")
+
+
+def counts_table(folder: str) -> tables.StreamTable:
+    """Long user x item counts, each batch's counts added."""
+    return tables.StreamTable(folder, COUNTS_SCHEMA, ("uid", "label"), "add")
+
+
+def ingest_table(folder: str) -> tables.StreamTable:
+    """Parsed messages, each (partition, offset) stored once."""
+    return tables.StreamTable(folder, INGEST_SCHEMA, ("partition", "offset"), "first")
+
+
 def sales_metrics_stream(records: DataFrame, watermark: str | None = None) -> DataFrame:
     """Hourly metrics over a record stream.  Without a watermark every late
     event still revises its window and the state keeps every window; with
@@ -57,8 +72,7 @@ def start_sales_table(records: DataFrame, table: str, checkpoint: str, trigger:
     """Keep a table of windows current: each updated window replaces the row
     with the same ``start_ts``."""
     metrics = sales_metrics_stream(records, watermark)
-    return _start(metrics, checkpoint, trigger, "update",
-                  tables.merge_batch(table, SALES_SCHEMA, tables.upsert_by(["start_ts"])))
+    return _start(metrics, checkpoint, trigger, "update", sales_table(table).write_batch)
 
 
 def start_sales_batches(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None):
@@ -91,10 +105,11 @@ def start_user_item_counts(records: DataFrame, table: str, checkpoint: str, trig
 
     The stream itself keeps no state: each micro-batch's routed events are
     counted inside the batch and added to the stored rows of the same key."""
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        return tables.add_counts(["uid", "label"], "events")(previous, user_item_counts(batch))
-    return _start(route_events(records), checkpoint, trigger, "append",
-                  tables.merge_batch(table, COUNTS_SCHEMA, merge))
+    store = counts_table(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch(user_item_counts(batch), batch_id)
+    return _start(route_events(records), checkpoint, trigger, "append", write)
 
 
 def ingest_rows(records: DataFrame) -> DataFrame:
@@ -106,11 +121,10 @@ def ingest_rows(records: DataFrame) -> DataFrame:
 def start_ingest(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
     """Load parsed messages keyed by (partition, offset); a record already
     stored is not stored again, so overlapping re-reads add nothing."""
-    return _start(ingest_rows(records), checkpoint, trigger, "append",
-                  tables.merge_batch(table, INGEST_SCHEMA, tables.insert_new(["partition", "offset"])))
+    return _start(ingest_rows(records), checkpoint, trigger, "append", ingest_table(table).write_batch)
 
 
 def ingest_batch(spark, records: DataFrame, table: str, load_id: int) -> None:
     """Load one bounded read of the topic into the ingest table as load
     ``load_id`` (loads are applied in increasing id order)."""
-    tables.merge_batch(table, INGEST_SCHEMA, tables.insert_new(["partition", "offset"]))(ingest_rows(records), load_id)
+    ingest_table(table).write_batch(ingest_rows(records), load_id)

@@ -1,94 +1,109 @@
-"""Versioned Parquet tables updated once per micro-batch.
+"""Tables kept current by a stream, written once per micro-batch.
 
-A table lives in ``<folder>/v=<batch id>/``; each batch writes a complete new
-version derived from the newest version of an earlier batch, so replaying a
-batch rewrites the same version and the table never counts a batch twice.
-Readers take the newest complete version.
+Each micro-batch writes only its own rows, to ``<folder>/batch-<id>/``; a
+batch replayed after a failure rewrites the same folder with the same rows,
+so nothing is applied twice.  Every ``compact_every`` batches the rows up to
+that batch are merged into ``<folder>/base-<id>/``.  Readers take the newest
+complete base and the batch folders after it and merge them by key:
+
+* ``add``      sums the value columns (running counts),
+* ``replace``  keeps the row of the newest batch (latest window values),
+* ``first``    keeps the row of the oldest batch (load each key once).
+
+Writes cost the size of the batch, not of the table; a read or a compaction
+costs the base plus the batches since it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.sources import fs
 
-_PREFIX = "v="
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    root = folder.rstrip("/")
-    found = []
-    for name, is_dir in fs.list_children(spark, root):
-        if is_dir and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-                found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
-
-
-def _path(folder: str, version: int) -> str:
-    return f"{folder.rstrip('/')}/{_PREFIX}{version:012d}"
-
-
-def read_current(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The newest version of the table (an empty table before any batch)."""
-    versions = _versions(spark, folder)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(_path(folder, versions[-1]))
-
-
-def _previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    earlier = [v for v in _versions(spark, folder) if v < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(_path(folder, earlier[-1]))
-
-
-def merge_batch(folder: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]):
-    """A ``foreachBatch`` function that writes ``merge(previous, batch)`` as
-    the batch's version of the table."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+_BATCH = "batch-"
+_BASE = "base-"
+_ORDER = "_batch_id"
+
+
+@dataclass(frozen=True)
+class StreamTable:
+    folder: str
+    schema: str
+    keys: tuple[str, ...]
+    mode: str = "add"
+    compact_every: int = 20
+
+    def _complete(self, spark: SparkSession, prefix: str) -> list[int]:
+        root = self.folder.rstrip("/")
+        found = []
+        for name, is_dir in fs.list_children(spark, root):
+            if is_dir and name.startswith(prefix) and name[len(prefix):].isdigit():
+                if fs.exists(spark, f"{root}/{name}/_SUCCESS"):
+                    found.append(int(name[len(prefix):]))
+        return sorted(found)
+
+    def _path(self, prefix: str, batch_id: int) -> str:
+        return f"{self.folder.rstrip('/')}/{prefix}{batch_id:012d}"
+
+    def _columns(self, spark: SparkSession) -> list[str]:
+        return spark.createDataFrame([], self.schema).columns
+
+    def _parts(self, spark: SparkSession, upto: int | None, below: int | None = None) -> DataFrame:
+        """Rows of the newest base at or before ``upto`` (and before
+        ``below``) and of the batches after it up to ``upto``, each tagged
+        with the batch id it came from."""
+        bases = [b for b in self._complete(spark, _BASE)
+                 if (upto is None or b <= upto) and (below is None or b < below)]
+        start = bases[-1] if bases else -1
+        batches = [b for b in self._complete(spark, _BATCH) if b > start and (upto is None or b <= upto)]
+        paths = ([self._path(_BASE, start)] if bases else []) + [self._path(_BATCH, b) for b in batches]
+        if not paths:
+            return spark.createDataFrame([], self.schema + f", {_ORDER} BIGINT")
+        return spark.read.schema(self.schema + f", {_ORDER} BIGINT").parquet(*paths)
+
+    def _merge(self, rows: DataFrame, spark: SparkSession) -> DataFrame:
+        keys = list(self.keys)
+        values = [c for c in self._columns(spark) if c not in keys]
+        if self.mode == "add":
+            return rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values],
+                                           F.max(_ORDER).alias(_ORDER))
+        pick = F.max_by if self.mode == "replace" else F.min_by
+        order = F.max(_ORDER) if self.mode == "replace" else F.min(_ORDER)
+        merged = rows.groupBy(*keys).agg(pick(F.struct(*values), F.col(_ORDER)).alias("_v"), order.alias(_ORDER))
+        return merged.select(*keys, *[F.col("_v")[v].alias(v) for v in values], _ORDER)
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The table's content (after batch ``upto`` when given)."""
+        return self._merge(self._parts(spark, upto), spark).select(*self._columns(spark))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's rows as they are (no shuffle); readers and
+        compactions merge them by key."""
         spark = batch.sparkSession
-        previous = _previous(spark, folder, batch_id, schema)
-        merge(previous, batch).write.mode("overwrite").parquet(_path(folder, batch_id))
-    return write
-
+        tagged = batch.select(*self._columns(spark)).withColumn(_ORDER, F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("overwrite").parquet(self._path(_BATCH, batch_id))
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(spark, batch_id)
 
-def upsert_by(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Replace the rows whose keys the batch holds, add the new ones."""
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        batch = batch.select(*previous.columns)
-        return previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    return merge
-
-
-def add_counts(keys: list[str], count: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Add each batch's counts to the stored row of the same key."""
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        both = previous.unionByName(batch.select(*previous.columns))
-        return both.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
-    return merge
-
-
-def insert_new(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Add only rows whose keys are not stored yet (idempotent loading)."""
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        fresh = batch.select(*previous.columns).dropDuplicates(keys).join(previous.select(*keys), keys, "left_anti")
-        return previous.unionByName(fresh)
-    return merge
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Merge everything up to batch ``upto`` into a new base."""
+        merged = self._merge(self._parts(spark, upto, below=upto), spark)
+        merged.write.mode("overwrite").parquet(self._path(_BASE, upto))
 
 
 def append_batches(folder: str):
     """A ``foreachBatch`` function keeping each batch's rows with its id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{folder.rstrip('/')}/batch-{batch_id:012d}")
+            f"{folder.rstrip('/')}/{_BATCH}{batch_id:012d}")
     return write
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All rows kept by ``append_batches``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/batch-*")
+    root = folder.rstrip("/")
+    paths = [f"{root}/{n}" for n, is_dir in fs.list_children(spark, root) if is_dir and n.startswith(_BATCH)]
+    return spark.read.parquet(*paths)

@@ -36,7 +36,7 @@ def test_restart_resumes_without_loss_or_double_count(spark, sf0001, tmp_path):
     run(jobs.start_sales_table(read_topic_files_stream(spark, archive, 1), table, ckpt, DRAIN))
     stage(spark, sf0001, archive, 4, range(2, 4))
     run(jobs.start_sales_table(read_topic_files_stream(spark, archive, 1), table, ckpt, DRAIN))
-    got = rows(tables.read_current(spark, table, jobs.SALES_SCHEMA), ["start_ts"])
+    got = rows(jobs.sales_table(table).read(spark), ["start_ts"])
     want = rows(sales.windowed_sales_batch_from_tables(spark, sf0001), ["start_ts"])
     assert got.keys() == want.keys()
     for k in want:
@@ -55,16 +55,31 @@ def test_stream_routing_and_counts_equal_batch(spark, sf0001, tmp_path):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     table = str(tmp_path / "counts")
     run(jobs.start_user_item_counts(read_topic_files_stream(spark, archive, 1), table, str(tmp_path / "c2"), DRAIN))
-    got = rows(tables.read_current(spark, table, jobs.COUNTS_SCHEMA), ["uid", "label"])
+    got = rows(jobs.counts_table(table).read(spark), ["uid", "label"])
     want = rows(matrix.user_item_counts_from_tables(spark, sf0001), ["uid", "label"])
     assert got == want
 
 
 def test_replayed_batch_is_not_added_twice(spark, tmp_path):
-    table = str(tmp_path / f"t-{uuid.uuid4().hex}")
-    write = tables.merge_batch(table, jobs.COUNTS_SCHEMA, tables.add_counts(["uid", "label"], "events"))
-    batch = spark.createDataFrame([("u", "view_a", 2)], jobs.COUNTS_SCHEMA)
-    write(batch, 0)
-    write(batch, 1)
-    write(batch, 1)  # replay after a failure
-    assert tables.read_current(spark, table, jobs.COUNTS_SCHEMA).first().events == 4
+    store = tables.StreamTable(str(tmp_path / f"t-{uuid.uuid4().hex}"), jobs.COUNTS_SCHEMA, ("uid", "label"),
+                               "add", compact_every=2)
+    batch = spark.createDataFrame([("u", "view_a", 2), ("v", "buy_b", 1)], jobs.COUNTS_SCHEMA)
+    store.write_batch(batch, 0)
+    store.write_batch(batch, 1)   # compacts batches 0 and 1 into a base
+    store.write_batch(batch, 1)   # replay after a failure
+    store.write_batch(batch.where("uid = 'u'"), 2)
+    got = {(r.uid, r.label): r.events for r in store.read(spark).collect()}
+    assert got == {("u", "view_a"): 6, ("v", "buy_b"): 2}
+    assert {(r.uid, r.events) for r in store.read(spark, upto=0).collect()} == {("u", 2), ("v", 1)}
+
+
+def test_replace_and_first_modes(spark, tmp_path):
+    schema = "k BIGINT, v STRING"
+    latest = tables.StreamTable(str(tmp_path / "r"), schema, ("k",), "replace", compact_every=2)
+    first = tables.StreamTable(str(tmp_path / "f"), schema, ("k",), "first", compact_every=2)
+    for i, rows in enumerate([[(1, "a"), (2, "b")], [(1, "c")], [(2, "d"), (3, "e")]]):
+        df = spark.createDataFrame(rows, schema)
+        latest.write_batch(df, i)
+        first.write_batch(df, i)
+    assert dict(latest.read(spark).collect()) == {1: "c", 2: "d", 3: "e"}
+    assert dict(first.read(spark).collect()) == {1: "a", 2: "b", 3: "e"}
