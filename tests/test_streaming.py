@@ -3,7 +3,6 @@ merged counts equal their batch forms."""
 
 import uuid
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickmart.plans import matrix, routing, sales
@@ -15,10 +14,17 @@ DRAIN = {"availableNow": True}
 
 
 def stage(spark, root, folder, parts, which):
-    records = read_table(spark, root, "shop_messages")
-    ranked = records.withColumn("_s", F.ntile(parts).over(Window.orderBy("timestamp", "partition", "offset")))
+    """Append arrival-time slices of the topic table to a file-backed topic."""
+    records = read_table(spark, root, "shop_messages").withColumn("_t", F.unix_micros("timestamp"))
+    cuts = [None, *records.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.001), None]
     for i in which:
-        ranked.where(F.col("_s") == i + 1).drop("_s").coalesce(1).write.mode("append").parquet(folder)
+        lo, hi = cuts[i], cuts[i + 1]
+        part = records
+        if lo is not None:
+            part = part.where(F.col("_t") > lo)
+        if hi is not None:
+            part = part.where(F.col("_t") <= hi)
+        part.drop("_t").coalesce(1).write.mode("append").parquet(folder)
 
 
 def run(query):
