@@ -124,3 +124,26 @@ FLAT_VISITS_SQL = """
 SELECT uid, v."timestamp" AS "timestamp", v.url AS url
 FROM (SELECT uid, unnest(visits) AS v FROM weblogs) w
 """
+
+
+def _mart_visits_sql() -> str:
+    from clickmart.plans.relevance import url_domain_sql
+    return f"""
+SELECT uid, "timestamp", {url_domain_sql('url')} AS domain
+FROM (SELECT uid, v."timestamp" AS "timestamp", v.url AS url FROM (SELECT uid, unnest(visits) AS v FROM weblogs) w) f
+WHERE uid IS NOT NULL AND url IS NOT NULL
+"""
+
+
+VISIT_CATEGORIES_SQL = f"""
+SELECT v.uid, v."timestamp", v.domain, c.category,
+       'web_' || lower(translate(c.category, '- ', '__')) AS label
+FROM ({_mart_visits_sql()}) v JOIN (SELECT DISTINCT domain, category FROM domain_cats) c ON v.domain = c.domain
+"""
+
+UNCATEGORISED_DOMAINS_SQL = f"""
+SELECT domain, count(*) AS visits, count(DISTINCT uid) AS users
+FROM ({_mart_visits_sql()}) v
+WHERE domain NOT IN (SELECT domain FROM domain_cats)
+GROUP BY domain
+"""

@@ -212,3 +212,48 @@ clean AS (
 SELECT CAST(count(m.uid) AS BIGINT) AS segment_rows, CAST(count(*) AS BIGINT) AS clean_rows
 FROM clean c LEFT JOIN members m ON c.uid = m.uid
 """
+
+
+def url_domain_sql(url: str) -> str:
+    """The decoded domain rule as a DuckDB expression over column ``url``:
+    '' for a bad escape or invalid UTF-8, else the host of the decoded text
+    (case kept) without one leading 'www.'."""
+    decoded = f"try(url_decode(replace({url}, '+', '%20')))"
+    host = (f"coalesce(regexp_extract({decoded}, "
+            r"'(?i)^\s*(?:https?|ftp|file)://(?:[^/?#]*@)?(\[[^\]]*\]|[^:/?#]*)', 1), '')")
+    return (f"CASE WHEN regexp_matches({url}, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') THEN '' "
+            f"ELSE regexp_replace({host}, '^www[.]', '') END")
+
+
+URL_DOMAINS_SQL = f"""
+SELECT url, {url_domain_sql('url')} AS domain
+FROM (SELECT DISTINCT url FROM url_logs WHERE url IS NOT NULL) u
+"""
+
+DOMAIN_SEGMENT_COUNTS_SQL = f"""
+WITH members AS (
+  SELECT DISTINCT uid FROM (SELECT unnest(autousers) AS uid FROM segment_lists) s WHERE uid IS NOT NULL),
+clean AS (
+  SELECT uid, {url_domain_sql('url')} AS domain FROM url_logs
+  WHERE uid IS NOT NULL AND url IS NOT NULL AND uid <> '-' AND url <> '-')
+SELECT domain, CAST(count(m.uid) AS BIGINT) AS segment_rows, CAST(count(*) AS BIGINT) AS rows
+FROM clean c LEFT JOIN members m ON c.uid = m.uid
+GROUP BY domain
+"""
+
+DOMAIN_RELEVANCE_ALL_SQL = f"""
+WITH counts AS ({DOMAIN_SEGMENT_COUNTS_SQL}),
+total AS (SELECT sum(segment_rows) AS t FROM counts)
+SELECT domain,
+       (CAST(segment_rows AS DOUBLE) * CAST(segment_rows AS DOUBLE))
+       / (CAST(rows AS DOUBLE) * CAST(NULLIF(t, 0) AS DOUBLE)) AS relevance
+FROM counts, total
+"""
+
+DOMAIN_RELEVANCE_SQL = f"""
+SELECT domain, relevance, rank FROM (
+  SELECT domain, relevance,
+         CAST(row_number() OVER (ORDER BY relevance DESC NULLS LAST, domain ASC) AS INTEGER) AS rank
+  FROM ({DOMAIN_RELEVANCE_ALL_SQL}) r) ranked
+WHERE rank <= 200
+"""
