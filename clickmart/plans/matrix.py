@@ -215,3 +215,26 @@ GROUP BY ALL
 
 # DuckDB statement of the long user x item counts.
 USER_ITEM_COUNTS_SQL = _user_item_counts_sql()
+
+
+def _matrix_update_cells_sql() -> str:
+    from clickmart.plans.routing import ROUTE_EVENTS_SQL
+    return f"""
+WITH old AS (
+  SELECT uid, label, "count"
+  FROM (UNPIVOT matrix_snapshot ON COLUMNS(* EXCLUDE (uid)) INTO NAME label VALUE "count") m
+  WHERE "count" <> 0),
+new AS (
+  SELECT uid, event_type || '_' || lower(translate(item_id, '- ', '__')) AS label, count(*) AS "count"
+  FROM ({ROUTE_EVENTS_SQL}) r
+  WHERE uid IS NOT NULL AND item_id IS NOT NULL AND p_date > '20240314'
+  GROUP BY ALL)
+SELECT uid, label, CAST(sum("count") AS BIGINT) AS "count"
+FROM (SELECT * FROM old UNION ALL SELECT * FROM new) c
+GROUP BY uid, label
+HAVING sum("count") > 0
+"""
+
+
+# DuckDB statement of the snapshot cells merged with the newer events.
+MATRIX_UPDATE_CELLS_SQL = _matrix_update_cells_sql()

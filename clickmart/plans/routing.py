@@ -142,3 +142,8 @@ SELECT max(date) AS version, count(*) AS records
 FROM ({ROUTE_EVENTS_SQL}) r WHERE date > '20240314'
 HAVING count(*) > 0
 """
+
+READ_ROUTED_VIEW_SQL = f"""
+SELECT category, event_type, item_id, item_price, "timestamp", uid, date, p_date
+FROM ({ROUTE_EVENTS_SQL}) r WHERE kind = 'view'
+"""

@@ -106,3 +106,19 @@ def late_events_per_window_from_tables(spark: SparkSession, root: str) -> DataFr
 
 def approx_hourly_unique_visitors_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return approx_unique_visitors(_events(spark, root))
+
+
+def _late_events_sql() -> str:
+    from clickmart.plans.messages import PARSED_EVENTS_SQL
+    return f"""
+SELECT start_ts, count(*) AS events,
+       count_if(epoch_us(arrival) >= (start_ts + 3600) * 1000000) AS late_events,
+       CAST(floor(max(epoch_us(arrival) - "timestamp" * 1000) / 1000000) AS BIGINT) AS max_delay_s
+FROM (SELECT *, CAST(floor("timestamp" / 3600000) AS BIGINT) * 3600 AS start_ts
+      FROM ({PARSED_EVENTS_SQL}) e WHERE "timestamp" IS NOT NULL) w
+GROUP BY start_ts
+"""
+
+
+# DuckDB statement of the arrival delays per hour window.
+LATE_EVENTS_PER_WINDOW_SQL = _late_events_sql()
