@@ -39,12 +39,15 @@ def decode_url(url: Column) -> Column:
     NULL when an escape is invalid or the escaped bytes are not valid UTF-8.
     The decoder replaces bad byte sequences with U+FFFD, so a decoded text
     holding more U+FFFD than the URL spelled out (literally or as
-    ``%EF%BF%BD``) came from invalid UTF-8.
+    ``%EF%BF%BD``) came from invalid UTF-8.  Both checks start with a cheap
+    ``instr`` test, so the common URL (no bad escape, no U+FFFD) pays for no
+    regular expression or counting.
     """
     decoded = F.try_url_decode(url)
+    bad_escape = (F.instr(url, "%") > 0) & url.rlike(_BAD_ESCAPE)
     spelled = _occurrences(url, _REPLACEMENT) + _occurrences(F.upper(url), "%EF%BF%BD")
-    valid = (~url.rlike(_BAD_ESCAPE)) & (_occurrences(decoded, _REPLACEMENT) <= spelled)
-    return F.when(valid, decoded)
+    bad_utf8 = (F.instr(decoded, _REPLACEMENT) > 0) & (_occurrences(decoded, _REPLACEMENT) > spelled)
+    return F.when(~bad_escape & ~bad_utf8, decoded)
 
 
 def decoded_host(url: Column) -> Column:
