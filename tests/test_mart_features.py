@@ -77,7 +77,7 @@ def test_vector_laws(spark, sf001):
     calendar = features.visit_calendar_counts(visits).collect()
     for r in calendar:
         d = r.asDict()
-        assert sum(d[c] for c in features.DAY_COLUMNS) >= sum(d[c] for c in features.HOUR_COLUMNS)
+        assert sum(d[c] for c in features.DAY_COLUMNS) == sum(d[c] for c in features.HOUR_COLUMNS)
 
 
 def test_empty_input_gives_empty_vectors(spark):

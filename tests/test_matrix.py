@@ -98,3 +98,26 @@ def test_awkward_label_names_round_trip(spark):
     from clickmart.plans import features
     row = features.user_features(logs, matrix_frame, k=1).first()
     assert row["view_a.b"] == 2
+
+
+def test_update_after_build_equals_build_for_any_day_split(spark, tmp_path):
+    """For random events and a random cut day, building up to the cut and
+    updating with the rest gives the full build."""
+    import random
+    rng = random.Random(7)
+    days = ["20200101", "20200102", "20200103", "20200104"]
+    for trial in range(3):
+        rows = [(rng.choice(["u1", "u2", "u3", None]), rng.choice(["view", "buy"]),
+                 rng.choice(["TV-1", "tv 1", "PC-2", "Décor Lamp"]), rng.choice(days)) for _ in range(40)]
+        events = routed(spark, rows)
+        cut = rng.choice(days[:-1])
+        out = str(tmp_path / f"m{trial}")
+        matrix.build_snapshot(spark, events.where(F.col("p_date") <= cut), out)
+        version = matrix.update_snapshot(spark, events, out)
+        full = matrix.user_item_matrix(events)
+        if version is None:
+            assert snapshots.latest_snapshot_version(spark, out) == max(d for _, _, _, d in rows)
+            continue
+        got = snapshots.read_snapshot(spark, out, version)
+        assert got.columns == full.columns
+        assert as_dict(got) == as_dict(full)
