@@ -34,3 +34,11 @@ def test_store_options():
     assert es["es.nodes.wan.only"] == "true" and es["es.read.metadata"] == "true"
     assert stores.cassandra_options("ks", "clients") == {"keyspace": "ks", "table": "clients"}
     assert kafka.kafka_options("s:1", "t", startingOffsets="earliest")["subscribe"] == "t"
+
+
+def test_run_folders_live_under_the_checkpoint_root(spark):
+    from clickmart.session import checkpoint_root, run_folder
+    root = checkpoint_root(spark)
+    assert spark.sparkContext.getCheckpointDir()
+    a, b = run_folder(spark, "x"), run_folder(spark, "x")
+    assert a != b and a.startswith(root.rstrip("/") + "/x-")
