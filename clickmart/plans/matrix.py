@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.functions.labels import normalize_label
 from clickmart.operators.partitioning import spread
 from clickmart.operators.reshape import unpivot_matrix, widen
 from clickmart.plans.routing import KINDS, route_events
