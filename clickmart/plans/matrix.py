@@ -141,7 +141,7 @@ def daily_chain(spark: SparkSession, routed: DataFrame, output_dir: str) -> str
     the snapshots; every step then reads only its day's folder."""
     from clickmart.session import run_folder
     days_dir = run_folder(spark, "routed-days")
-    routed.where(F.col("p_date").isNotNull()).write.partitionBy("p_date").parquet(days_dir)
+    routed.where(F.col("p_date").isNotNull()).hint("rebalance", "p_date").write.partitionBy("p_date").parquet(days_dir)
     by_day = spark.read.schema(routed.schema).parquet(days_dir)
     days = sorted(r[0] for r in by_day.select("p_date").distinct().collect())
     if not days:

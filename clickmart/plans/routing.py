@@ -7,7 +7,8 @@ Other types, unparsable and empty values are dropped; NULL users are kept.
 
 The topic is read once: both kinds go out in a single write partitioned by
 kind and day into a staging folder, whose two kind folders are then moved
-into place.
+into place.  The write is rebalanced by (kind, day), so late events do not
+leave a small file in every day folder from every input task.
 """
 
 from __future__ import annotations
@@ -46,7 +47,11 @@ def write_routed(spark: SparkSession, routed: DataFrame, output_prefix: str) ->
         if fs.exists(spark, f"{prefix}/{kind}"):
             raise OutputExists(f"{prefix}/{kind} already exists")
     staging = f"{prefix}/_routing_staging"
-    routed.select(*ROUTED_COLUMNS, "kind").write.mode("errorifexists").partitionBy("kind", "p_date").json(staging)
+    # Rebalance by the folder keys: adaptive execution sizes the write tasks,
+    # splitting a large day and merging the sparse late-event days, so each
+    # day folder gets a few well-sized files instead of one per input task.
+    balanced = routed.select(*ROUTED_COLUMNS, "kind").hint("rebalance", "kind", "p_date")
+    balanced.write.mode("errorifexists").partitionBy("kind", "p_date").json(staging)
     for kind in KINDS:
         source = f"{staging}/kind={kind}"
         if fs.exists(spark, source):

@@ -55,10 +55,11 @@ def write_partitioned_json(df: DataFrame, path: str, column: str = "p_date", mod
     """JSON lines partitioned by ``column``; by default fails if the folder
     exists rather than overwriting it.
 
-    No repartition by day: that would send a whole day to one task.  The
-    writer sorts each task's rows by the partition column, so a task keeps
-    one file open at a time and writes one file per day it holds."""
-    df.write.mode(mode).partitionBy(column).json(path)
+    The rows are rebalanced by the partition column: unlike a plain
+    repartition by day, which sends a whole day to one task, adaptive
+    execution splits large days and merges small ones into tasks of the
+    advisory size, so each folder gets a few well-sized files."""
+    df.hint("rebalance", column).write.mode(mode).partitionBy(column).json(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
