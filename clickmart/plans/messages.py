@@ -117,10 +117,12 @@ def records_from_offsets(records: DataFrame, start: str | int | dict[int, int] =
     if start == "earliest":
         return records
     if isinstance(start, dict):
-        keep = F.lit(True)
-        for partition, offset in start.items():
-            keep = keep & ((F.col("partition") != F.lit(partition)) | (F.col("offset") >= F.lit(offset)))
-        return records.where(keep)
+        # One row per topic partition: a small table, safe to broadcast.
+        starts = records.sparkSession.createDataFrame(
+            [(int(p), int(o)) for p, o in start.items()], "partition INT, _start BIGINT")
+        joined = records.join(F.broadcast(starts), "partition", "left")
+        kept = joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
+        return kept.select(*records.columns)
     lowest = records.agg(F.min("partition")).scalar()
     return records.where((F.col("partition") != lowest) | (F.col("offset") >= F.lit(int(start))))
 
