@@ -25,7 +25,9 @@ def pivot_count(df: DataFrame, key: str, label: str, labels: list[str]) -> DataF
 
     Passing the labels avoids the extra job that discovers them.  NULL labels
     get no column, but the key's row stays."""
-    return df.groupBy(key).pivot(label, labels).count().na.fill(0, subset=labels)
+    if not labels:
+        return df.select(key).distinct()
+    return df.groupBy(key).pivot(label, labels).count().na.fill(0, subset=[quote_name(n) for n in labels])
 
 
 def quote_name(name: str) -> str:

@@ -121,3 +121,10 @@ def test_update_after_build_equals_build_for_any_day_split(spark, tmp_path):
         got = snapshots.read_snapshot(spark, out, version)
         assert got.columns == full.columns
         assert as_dict(got) == as_dict(full)
+
+
+def test_pivot_count_keeps_keys_of_unlisted_labels(spark):
+    from clickmart.operators.reshape import pivot_count
+    df = spark.createDataFrame([("u1", "a.b"), ("u1", "a.b"), ("u2", None)], "uid string, label string")
+    rows = {r.uid: r["a.b"] for r in pivot_count(df, "uid", "label", ["a.b"]).collect()}
+    assert rows == {"u1": 2, "u2": 0}
