@@ -130,3 +130,11 @@ def test_categories_match_brute_force_on_odd_tables(spark):
     assert got == matched
     missing = {r.domain: (r.visits, r.users) for r in mart.uncategorised_domains_from_tables(spark, root).collect()}
     assert missing == {d: (visits[d], len(users[d])) for d in visits}
+
+
+def test_anchored_www_option(spark):
+    logs = weblogs(spark, [("u1", [(T, "http://awwwb.test/"), (T, "http://www2.b.test/"), (T, "http://www.c.test/")])])
+    default = sorted(r.domain for r in features.feature_visits(logs).collect())
+    anchored = sorted(r.domain for r in features.feature_visits(logs, anchored_www=True).collect())
+    assert default == [".b.test", "a.test", "c.test"]
+    assert anchored == ["awwwb.test", "c.test", "www2.b.test"]
