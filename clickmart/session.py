@@ -44,12 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only when neither is set, as in a local test run,
-    a fresh folder is created and registered as the checkpoint directory.
+    checkpoint directory).  Only when neither is set and Spark runs in local
+    mode, as in a test run, a fresh folder is created and registered; on a
+    cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                               "executors cannot read a folder local to the driver")
         root = tempfile.mkdtemp(prefix="clickmart-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
