@@ -89,3 +89,40 @@ def test_replace_and_first_modes(spark, tmp_path):
         first.write_batch(df, i)
     assert dict(latest.read(spark).collect()) == {1: "c", 2: "d", 3: "e"}
     assert dict(first.read(spark).collect()) == {1: "a", 2: "b", 3: "e"}
+
+
+def _topic_file(spark, folder, events, first_offset):
+    import json as _json
+    rows = [(None, _json.dumps({"event_type": e, "uid": u, "item_price": p, "timestamp": t}).encode(),
+             "shop-events", 0, first_offset + i, t // 1000, 0) for i, (e, u, p, t) in enumerate(events)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, s bigint, timestampType int")
+    df.select("key", "value", "topic", "partition", "offset", F.timestamp_seconds("s").alias("timestamp"),
+              "timestampType").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_update_batches_and_late_event_across_restart(spark, tmp_path):
+    t0 = 1577836800000  # 2020-01-01 00:00:00 UTC
+    archive, ckpt, out = (str(tmp_path / n) for n in ("topic", "ckpt", "batches"))
+    _topic_file(spark, archive, [("buy", "u1", "100", t0), ("view", "u1", "50", t0 + 1000),
+                                 ("buy", None, "300", t0 + 2000), ("view", "u1", "50", t0 + 2500),
+                                 ("view", "u2", "10", t0 + 3600000)], 0)
+    run(jobs.start_sales_batches(read_topic_files_stream(spark, archive, 1), out, ckpt, DRAIN))
+    _topic_file(spark, archive, [("buy", "u3", "200", t0 + 3000)], 5)  # late, after the restart
+    run(jobs.start_sales_batches(read_topic_files_stream(spark, archive, 1), out, ckpt, DRAIN))
+    batches = {}
+    for r in tables.read_batches(spark, out).collect():
+        batches.setdefault(r.batch_id, {})[r.start_ts] = (r.revenue, r.visitors, r.purchases, r.aov, r.end_ts)
+    first, second = sorted(batches)
+    assert batches[first] == {1577836800: (400.0, 3, 2, 200.0, 1577840400), 1577840400: (0.0, 1, 0, None, 1577844000)}
+    assert batches[second] == {1577836800: (600.0, 4, 3, 200.0, 1577840400)}
+
+
+def test_watermark_drops_events_behind_it(spark, tmp_path):
+    t0 = 1577836800000
+    archive, ckpt, table = (str(tmp_path / n) for n in ("topic", "ckpt", "table"))
+    _topic_file(spark, archive, [("buy", "u1", "100", t0), ("view", "u2", "1", t0 + 5 * 3600000)], 0)
+    run(jobs.start_sales_table(read_topic_files_stream(spark, archive, 1), table, ckpt, DRAIN, watermark="1 hour"))
+    _topic_file(spark, archive, [("buy", "u3", "200", t0 + 1000)], 2)  # four hours behind the watermark
+    run(jobs.start_sales_table(read_topic_files_stream(spark, archive, 1), table, ckpt, DRAIN, watermark="1 hour"))
+    got = {r.start_ts: r.revenue for r in jobs.sales_table(table).read(spark).collect()}
+    assert got[1577836800] == 100.0
