@@ -138,3 +138,42 @@ def test_anchored_www_option(spark):
     anchored = sorted(r.domain for r in features.feature_visits(logs, anchored_www=True).collect())
     assert default == [".b.test", "a.test", "c.test"]
     assert anchored == ["awwwb.test", "c.test", "www2.b.test"]
+
+
+def test_feature_aggregates_match_brute_force_on_odd_tables(spark):
+    import collections
+    import os
+
+    import pyarrow.parquet as pq
+
+    from conftest import data_dir
+    root = data_dir("odd")
+    domain_of = {r.url: r.domain for r in features.visit_hosts_from_tables(spark, root).collect()}
+    visits = []  # (uid, domain, timestamp)
+    for row in pq.read_table(os.path.join(root, "weblogs.parquet")).to_pylist():
+        for v in row["visits"] or []:
+            d = domain_of.get(v["url"]) if v["url"] is not None else None
+            if row["uid"] is not None and d is not None:
+                visits.append((row["uid"], d, v["timestamp"]))
+    per_domain = collections.Counter(d for _, d, _ in visits)
+    got = {r.domain: r.visits for r in features.domain_visit_counts_from_tables(spark, root).collect()}
+    assert got == dict(per_domain)
+    chosen = sorted(per_domain, key=lambda d: (-per_domain[d], d.encode()))[:1000]
+    vocab = sorted(chosen, key=lambda d: d.encode())
+    got_vocab = [r.domain for r in features.top_domain_vocabulary_from_tables(spark, root).orderBy("slot").collect()]
+    assert got_vocab == vocab
+    per_user = collections.defaultdict(list)
+    for u, d, t in visits:
+        per_user[u].append((d, t))
+    vectors = {r.uid: r.domain_features for r in features.domain_count_vectors_from_tables(spark, root).collect()}
+    shares = {r.uid: r for r in features.visit_hour_band_shares_from_tables(spark, root).collect()}
+    lists = {r.uid: r.domains for r in features.user_domain_lists_from_tables(spark, root).collect()}
+    assert vectors.keys() == shares.keys() == lists.keys() == per_user.keys()
+    for u, items in per_user.items():
+        counts = collections.Counter(d for d, _ in items)
+        assert vectors[u] == [float(counts[d]) for d in vocab]
+        assert lists[u] == sorted((d for d, _ in items), key=lambda d: d.encode())
+        hours = [(t // 3600000) % 24 for _, t in items if t is not None]
+        assert shares[u].visits == len(items)
+        assert shares[u].web_fraction_work_hours == pytest.approx(sum(9 <= h < 18 for h in hours) / len(items))
+        assert shares[u].web_fraction_evening_hours == pytest.approx(sum(18 <= h < 24 for h in hours) / len(items))
