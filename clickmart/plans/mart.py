@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.labels import age_bucket, normalize_label
 from clickmart.functions.urls import url_domain
-from clickmart.operators.partitioning import spread
+from clickmart.operators.partitioning import BROADCAST_ROW_LIMIT, checked_broadcast, spread
 from clickmart.operators.reshape import flatten_visits, quote_name, widen
 from clickmart.session import checkpointed
 from clickmart.sources.tables import read_table
@@ -31,21 +31,25 @@ def mart_visits(weblogs: DataFrame) -> DataFrame:
     return visits.select("uid", "timestamp", url_domain(F.col("url")).alias("domain"))
 
 
-def visit_categories(weblogs: DataFrame, domain_cats: DataFrame) -> DataFrame:
+def visit_categories(weblogs: DataFrame, domain_cats: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Each visit joined to the distinct categories of its domain (exact,
     case-sensitive); a two-category domain gives two rows, unmatched visits
-    drop.  The category table is small, so adaptive execution broadcasts it
-    once its size is known."""
+    drop.  The category pairs are broadcast when their checked count is at
+    most ``broadcast_rows``, so the visits are never shuffled for the join;
+    a larger table is joined by a shuffle on domain."""
     cats = domain_cats.select("domain", "category").distinct()
-    joined = mart_visits(weblogs).join(cats, "domain", "inner")
+    small = checked_broadcast(cats, broadcast_rows)
+    joined = mart_visits(weblogs).join(small if small is not None else cats, "domain", "inner")
     return joined.select("uid", "timestamp", "domain", "category",
                          normalize_label("web_", F.col("category")).alias("label"))
 
 
-def uncategorised_domains(weblogs: DataFrame, domain_cats: DataFrame) -> DataFrame:
-    """Visited domains with no category: visits and distinct users."""
+def uncategorised_domains(weblogs: DataFrame, domain_cats: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Visited domains with no category: visits and distinct users (the
+    known domains are broadcast under the same checked limit)."""
     known = domain_cats.select("domain").distinct()
-    missing = mart_visits(weblogs).join(known, "domain", "left_anti")
+    small = checked_broadcast(known, broadcast_rows)
+    missing = mart_visits(weblogs).join(small if small is not None else known, "domain", "left_anti")
     return missing.groupBy("domain").agg(F.count(F.lit(1)).alias("visits"),
                                          F.count_distinct("uid").alias("users"))
 

@@ -9,13 +9,14 @@ segment's lines over all domains; the relevance
 
 lies in [0, 1].  The ranking keeps the top ``k`` domains.
 
-Plan shape: lines are first counted per (uid, domain) with map-side
-combining, so a crawler uid that makes a tenth of the log shrinks to one row
-per domain before anything is shuffled by uid.  The segment flag is a left
-join of those counts to the distinct segment ids (adaptive execution turns it
-into a broadcast join when the segment proves small at run time).  The grand
-total is a scalar subquery over the per-domain counts, so no join is needed
-to attach it, and the top-k runs as a bounded per-partition top-k.
+Plan shape: the segment's distinct ids are counted first.  A segment of
+checked, bounded size is broadcast, so every line is flagged where it is
+read and only per-task partial counts per domain are shuffled.  A larger
+segment takes the shuffle plan: lines are counted per (uid, domain) with
+map-side combining, so a crawler uid that makes a tenth of the log shrinks to
+one row per domain before the join on uid.  The grand total is a scalar
+subquery over the per-domain counts, so no join is needed to attach it, and
+the top-k runs as a bounded per-partition top-k.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.urls import url_domain
 from clickmart.operators.cleaning import clean_url_logs
-from clickmart.operators.partitioning import spread
+from clickmart.operators.partitioning import BROADCAST_ROW_LIMIT, checked_broadcast, spread
 from clickmart.operators.reshape import segment_members
 from clickmart.schemas import SEGMENT, URL_LOG
 from clickmart.sources import files
@@ -53,20 +54,38 @@ def flag_segment(counts: DataFrame, members: DataFrame) -> DataFrame:
             .withColumn("in_segment", F.coalesce(F.col("in_segment"), F.lit(False))))
 
 
-def domain_segment_counts(logs: DataFrame, segment: DataFrame) -> DataFrame:
+def domain_segment_counts(logs: DataFrame, segment: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Per domain: clean lines (``rows``) and those of segment users
-    (``segment_rows``).  Lines, not users, are counted."""
-    per_user = clean_domains(logs).groupBy("uid", "domain").agg(F.count(F.lit(1)).alias("lines"))
-    flagged = flag_segment(per_user, segment_members(segment))
+    (``segment_rows``).  Lines, not users, are counted.
+
+    When the distinct segment ids number at most ``broadcast_rows`` (checked
+    by counting them), each log line is flagged through a broadcast join and
+    counted per domain straight away, so only per-task partial counts per
+    domain are shuffled.  Beyond that, lines are first counted per (uid,
+    domain) with map-side combining and joined to the segment by a shuffle on
+    uid, where a hot uid arrives as one row per domain."""
+    members = segment_members(segment).select("uid", F.lit(True).alias("in_segment"))
+    small = checked_broadcast(members, broadcast_rows)
+    if small is not None:
+        flagged = clean_domains(logs).join(small, "uid", "left").select("domain", "in_segment", F.lit(1).alias("lines"))
+    else:
+        per_user = clean_domains(logs).groupBy("uid", "domain").agg(F.count(F.lit(1)).alias("lines"))
+        flagged = per_user.join(members, "uid", "left")
     return (flagged.groupBy("domain")
             .agg(F.sum(F.when(F.col("in_segment"), F.col("lines")).otherwise(F.lit(0))).cast("bigint").alias("segment_rows"),
                  F.sum("lines").cast("bigint").alias("rows")))
 
 
-def segment_row_total(logs: DataFrame, segment: DataFrame) -> DataFrame:
-    """One row: clean lines of segment users and all clean lines."""
-    per_user = clean_url_logs(logs).groupBy("uid").agg(F.count(F.lit(1)).alias("lines"))
-    flagged = flag_segment(per_user, segment_members(segment))
+def segment_row_total(logs: DataFrame, segment: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """One row: clean lines of segment users and all clean lines (same
+    broadcast-or-shuffle choice as ``domain_segment_counts``)."""
+    members = segment_members(segment).select("uid", F.lit(True).alias("in_segment"))
+    small = checked_broadcast(members, broadcast_rows)
+    if small is not None:
+        flagged = clean_url_logs(logs).select("uid").join(small, "uid", "left").select("in_segment", F.lit(1).alias("lines"))
+    else:
+        per_user = clean_url_logs(logs).groupBy("uid").agg(F.count(F.lit(1)).alias("lines"))
+        flagged = per_user.join(members, "uid", "left")
     return flagged.agg(
         F.coalesce(F.sum(F.when(F.col("in_segment"), F.col("lines"))), F.lit(0)).cast("bigint").alias("segment_rows"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("clean_rows"))

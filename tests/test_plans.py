@@ -33,9 +33,14 @@ def test_relevance_scan_is_pruned_and_filtered(spark, sf0001):
 def test_hot_keys_are_combined_before_their_shuffle(spark, sf0001):
     # per (uid, domain) counts combine map-side before the first shuffle, so
     # a crawler uid reaches the segment join as one row per domain
-    plan = physical(relevance.domain_segment_counts_from_tables(spark, sf0001))
+    logs, segment = relevance._logs(spark, sf0001), relevance._segment(spark, sf0001)
+    plan = physical(relevance.domain_segment_counts(logs, segment, broadcast_rows=0))
     assert "partial_count" in plan
     assert "hashpartitioning(uid" in plan
+    # a segment of checked small size is broadcast and the log is never
+    # shuffled by uid (the one uid shuffle left is the segment's own distinct)
+    small = physical(relevance.domain_segment_counts(logs, segment))
+    assert "BroadcastHashJoin" in small and small.count("hashpartitioning(uid") == 1
     calendar = physical(features.visit_hour_band_shares_from_tables(spark, sf0001))
     assert "partial_count" in calendar
     windows = physical(sales.windowed_sales_batch_from_tables(spark, sf0001))

@@ -106,3 +106,19 @@ def test_file_job_writes_one_ordered_tsv(spark, tmp_path):
     assert len(parts) == 1
     lines = open(os.path.join(out, parts[0]), encoding="utf-8").read().splitlines()
     assert [ln.split("\t")[0] for ln in lines] == ["a.ru", '""', "b.ru"]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_broadcast_and_shuffle_plans_agree(spark, sf):
+    logs, segment = relevance._logs(spark, data_dir(sf)), relevance._segment(spark, data_dir(sf))
+    for fn in (relevance.domain_segment_counts, relevance.segment_row_total):
+        small = sorted(fn(logs, segment).collect())
+        large = sorted(fn(logs, segment, broadcast_rows=0).collect())
+        assert small == large
+
+
+def test_mart_broadcast_and_shuffle_plans_agree(spark, sf001):
+    from clickmart.plans import mart
+    logs, cats = mart._weblogs(spark, sf001), mart._cats(spark, sf001)
+    for fn in (mart.visit_categories, mart.uncategorised_domains):
+        assert sorted(fn(logs, cats).collect(), key=repr) == sorted(fn(logs, cats, broadcast_rows=0).collect(), key=repr)
