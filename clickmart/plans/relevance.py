@@ -15,8 +15,9 @@ read and only per-task partial counts per domain are shuffled.  A larger
 segment takes the shuffle plan: lines are counted per (uid, domain) with
 map-side combining, so a crawler uid that makes a tenth of the log shrinks to
 one row per domain before the join on uid.  The grand total is a scalar
-subquery over the per-domain counts, so no join is needed to attach it, and
-the top-k runs as a bounded per-partition top-k.
+subquery over the checkpointed per-domain counts (one row per domain), so
+no join attaches it and the log is read once; the top-k runs as a bounded
+per-partition top-k.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from clickmart.operators.cleaning import clean_url_logs
 from clickmart.operators.partitioning import BROADCAST_ROW_LIMIT, checked_broadcast, spread
 from clickmart.operators.reshape import segment_members
 from clickmart.schemas import SEGMENT, URL_LOG
+from clickmart.session import checkpointed
 from clickmart.sources import files
 from clickmart.sources.tables import read_table
 
@@ -99,8 +101,12 @@ def relevance_score(a, n, total):
 
 
 def domain_relevance_all(logs: DataFrame, segment: DataFrame) -> DataFrame:
-    """Relevance of every domain with at least one clean line."""
-    counts = domain_segment_counts(logs, segment)
+    """Relevance of every domain with at least one clean line.
+
+    The per-domain counts (one row per domain) are checkpointed, so the log
+    is scanned and decoded once; the grand total is a scalar subquery over
+    the checkpointed counts."""
+    counts = checkpointed(domain_segment_counts(logs, segment))
     total = counts.agg(F.sum("segment_rows")).scalar()
     return counts.select("domain", relevance_score(F.col("segment_rows"), F.col("rows"), total).alias("relevance"))
 
