@@ -49,10 +49,15 @@ def clean_domains(logs: DataFrame) -> DataFrame:
     return clean_url_logs(logs).select("uid", url_domain(F.col("url")).alias("domain"))
 
 
-def flag_segment(counts: DataFrame, members: DataFrame) -> DataFrame:
-    """Left join on uid adding ``in_segment`` (True for members)."""
-    flagged = members.select("uid", F.lit(True).alias("in_segment"))
-    return (counts.join(flagged, "uid", "left")
+def segment_flags(segment: DataFrame) -> DataFrame:
+    """(uid, in_segment = True) for every distinct segment member."""
+    return segment_members(segment).select("uid", F.lit(True).alias("in_segment"))
+
+
+def flag_segment(rows: DataFrame, flags: DataFrame) -> DataFrame:
+    """Left join on uid adding ``in_segment`` (False for non-members).
+    ``flags`` is ``segment_flags`` or its broadcast."""
+    return (rows.join(flags, "uid", "left")
             .withColumn("in_segment", F.coalesce(F.col("in_segment"), F.lit(False))))
 
 
@@ -66,13 +71,13 @@ def domain_segment_counts(logs: DataFrame, segment: DataFrame, broadcast_rows: i
     domain are shuffled.  Beyond that, lines are first counted per (uid,
     domain) with map-side combining and joined to the segment by a shuffle on
     uid, where a hot uid arrives as one row per domain."""
-    members = segment_members(segment).select("uid", F.lit(True).alias("in_segment"))
-    small = checked_broadcast(members, broadcast_rows)
+    flags = segment_flags(segment)
+    small = checked_broadcast(flags, broadcast_rows)
     if small is not None:
-        flagged = clean_domains(logs).join(small, "uid", "left").select("domain", "in_segment", F.lit(1).alias("lines"))
+        flagged = flag_segment(clean_domains(logs).withColumn("lines", F.lit(1)), small)
     else:
         per_user = clean_domains(logs).groupBy("uid", "domain").agg(F.count(F.lit(1)).alias("lines"))
-        flagged = per_user.join(members, "uid", "left")
+        flagged = flag_segment(per_user, flags)
     return (flagged.groupBy("domain")
             .agg(F.sum(F.when(F.col("in_segment"), F.col("lines")).otherwise(F.lit(0))).cast("bigint").alias("segment_rows"),
                  F.sum("lines").cast("bigint").alias("rows")))
@@ -81,13 +86,13 @@ def domain_segment_counts(logs: DataFrame, segment: DataFrame, broadcast_rows: i
 def segment_row_total(logs: DataFrame, segment: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row: clean lines of segment users and all clean lines (same
     broadcast-or-shuffle choice as ``domain_segment_counts``)."""
-    members = segment_members(segment).select("uid", F.lit(True).alias("in_segment"))
-    small = checked_broadcast(members, broadcast_rows)
+    flags = segment_flags(segment)
+    small = checked_broadcast(flags, broadcast_rows)
     if small is not None:
-        flagged = clean_url_logs(logs).select("uid").join(small, "uid", "left").select("in_segment", F.lit(1).alias("lines"))
+        flagged = flag_segment(clean_url_logs(logs).select("uid", F.lit(1).alias("lines")), small)
     else:
         per_user = clean_url_logs(logs).groupBy("uid").agg(F.count(F.lit(1)).alias("lines"))
-        flagged = per_user.join(members, "uid", "left")
+        flagged = flag_segment(per_user, flags)
     return flagged.agg(
         F.coalesce(F.sum(F.when(F.col("in_segment"), F.col("lines"))), F.lit(0)).cast("bigint").alias("segment_rows"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("clean_rows"))
