@@ -87,3 +87,19 @@ def test_late_events(spark):
     recs = records(spark, [{"event_type": "view", "uid": "u", "timestamp": T}], arrival_ms=T + 7200500)
     r = sales.late_events_per_window(sales.timed_events(recs)).first()
     assert (r.events, r.late_events, r.max_delay_s) == (1, 1, 7200)
+
+
+def test_partitioned_json_round_trip(spark, tmp_path):
+    from pyspark.sql.utils import AnalysisException
+
+    from clickmart.sources import files
+    rows = [("Books", "view", "B-1", "5.50", T, "u1", "20200101", "20200101"),
+            (None, "view", None, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "category string, event_type string, item_id string, item_price string, "
+                                     "timestamp bigint, uid string, date string, p_date string")
+    path = str(tmp_path / "view")
+    files.write_partitioned_json(df, path)
+    back = files.read_partitioned_events(spark, path)
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+    with pytest.raises(AnalysisException):
+        files.write_partitioned_json(df, path)
