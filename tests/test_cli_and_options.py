@@ -42,3 +42,29 @@ def test_run_folders_live_under_the_checkpoint_root(spark):
     assert spark.sparkContext.getCheckpointDir()
     a, b = run_folder(spark, "x"), run_folder(spark, "x")
     assert a != b and a.startswith(root.rstrip("/") + "/x-")
+
+
+def test_users_items_job_from_settings(spark, sf0001, tmp_path):
+    import pytest
+
+    from clickmart.plans import matrix, routing
+    from clickmart.sources import snapshots
+    from clickmart.sources.tables import read_table
+    routed_dir, out = str(tmp_path / "routed"), str(tmp_path / "matrix")
+    routing.route_events_job(spark, read_table(spark, sf0001, "shop_messages"), routed_dir)
+    keys = ["spark.users_items.input_dir", "spark.users_items.output_dir", "spark.users_items.update"]
+    for key, value in zip(keys, [routed_dir, out, "0"]):
+        spark.conf.set(key, value)
+    try:
+        cli.run("users_items", spark)
+        versions = snapshots.snapshot_versions(spark, out)
+        assert len(versions) == 1
+        spark.conf.set("spark.users_items.update", "1")
+        cli.run("users_items", spark)  # nothing newer: no new version
+        assert snapshots.snapshot_versions(spark, out) == versions
+        spark.conf.set("spark.users_items.update", "2")
+        with pytest.raises(matrix.UnknownMode):
+            cli.run("users_items", spark)
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
