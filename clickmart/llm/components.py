@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.session import checkpointed
+from clickmart.llm.tables import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Two steps alternate until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to the smallest node it knows.  A node
     with many links is only ever grouped by a minimum, never gathered."""
-    edges = checkpointed(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                         .where("u <> v").distinct())
+    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                         .where("u <> v").distinct(), "links")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         joined = large.join(least, "u")
         small = joined.select("u", F.col("m").alias("v")).unionByName(
             joined.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        edges = checkpointed(small.distinct())
+        edges = stored(small.distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 40))).first()
         if now == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(

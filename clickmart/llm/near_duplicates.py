@@ -10,8 +10,8 @@ in 32 or more about once in 100,000 pairs.
 
 Documents of equal sets form one class, and only classes are joined.  In a
 bucket of one key every class is first compared with the bucket's most central
-one, which links a large group of copies without listing its pairs.  Only
-classes that are still apart are then compared with each other.  Every link is
+one, which links a large group of copies without listing its pairs.  Classes
+that met the same centre and are still apart are then compared with each other.  Every link is
 confirmed on the full sets.
 """
 
@@ -26,15 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm.components import connected_components
-from clickmart.llm.tables import corpus_table
+from clickmart.llm.tables import corpus_table, stored
 from clickmart.llm.words import small_batches, visible_words
-from clickmart.session import checkpointed
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 VALUES, CHUNK = 64, 4
 MAX_DISTANCE = 2 * (VALUES // CHUNK) - 1
-TILE = 2048
+TILE = 1024
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                     0xD6E8FEB86659FD93], np.uint64)
@@ -143,7 +142,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT, member
 
     The texts of up to ``members`` partners of one ``b`` meet its own text in a
     task, one after the other, so a much-compared document is spread out."""
-    pairs = checkpointed(pairs)
+    pairs = stored(pairs, "pairs")
     sizes = pairs.groupBy("b").agg(F.ceil(F.count("*") / members).alias("parts"))
     dealt = pairs.join(sizes, "b").withColumn("part", F.pmod(F.xxhash64("a"), "parts"))
     asked = dealt.select(F.col("a").alias("doc_id"), "b", "part", F.lit(1).alias("turn")).unionByName(
@@ -165,7 +164,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT, member
             yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()),
                                               pa.array([b for _, b in found], pa.int64())], ["a", "b"])
 
-    return checkpointed(rows.select("doc_id", "b", "turn", "text").mapInArrow(compare, "a long, b long"))
+    return stored(rows.select("doc_id", "b", "turn", "text").mapInArrow(compare, "a long, b long"), "links")
 
 
 def _with_centres(buckets: DataFrame) -> DataFrame:
@@ -178,34 +177,47 @@ def _with_centres(buckets: DataFrame) -> DataFrame:
         F.col("doc_id").alias("a"), "b").distinct()
 
 
-def _apart(buckets: DataFrame, components: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, lie under the distance threshold and are not
-    yet in one component.  Large buckets are compared tile by tile."""
-    labelled = buckets.join(components.toDF("doc_id", "component"), "doc_id", "left").withColumn(
+def _links_apart(stars: DataFrame, components: DataFrame, classes: DataFrame, texts: DataFrame,
+                 percent: int) -> DataFrame:
+    """Links between classes that were compared with the same centre and are
+    not yet in one component: any two classes that share a bucket are in one
+    such group.  Large groups are compared tile by tile.  A tile gives no more
+    links than connect its components."""
+    members = stars.select(F.col("a").alias("doc_id"), F.col("b").alias("centre")).unionByName(
+        stars.select(F.col("b").alias("doc_id"), F.col("b").alias("centre")).distinct())
+    members = members.join(components.toDF("doc_id", "component"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    open_keys = labelled.where("size > 2").groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    tiles = F.ceil(F.col("size") / TILE).cast("int")
-    rows = labelled.join(open_keys, "key").join(classes.select("doc_id", "signature"), "doc_id").withColumn(
-        "tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    rows = rows.select("key", F.least("tile", "other").alias("row"), F.greatest("tile", "other").alias("column"),
-                       "doc_id", "component", "signature")
+    groups = members.groupBy("centre").agg(
+        F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("size"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high and size > 2")
+    rows = members.join(groups.select("centre", "tiles"), "centre").withColumn(
+        "tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    rows = rows.select("centre", F.least("tile", "other").alias("row"), F.greatest("tile", "other").alias("column"),
+                       "doc_id", "component").join(classes.select("doc_id", "signature"), "doc_id").join(texts, "doc_id")
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        ids, labels = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
+        ids, hashes = table.column("doc_id").to_pylist(), _WordHashes()
+        _, labels = np.unique(table.column("component").to_numpy(), return_inverse=True)
         values = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u2").reshape(-1, VALUES)
-        order = np.argsort(ids)
-        ids, labels, values = ids[order], labels[order], values[order]
-        left, right = [], []
+        sets: dict[int, np.ndarray] = {}
+
+        def set_of(at: int) -> np.ndarray:
+            if at not in sets:
+                sets[at] = shingle_set(visible_words(table.column("text")[at].as_py()), hashes)
+            return sets[at]
+
+        found = []
         for at in range(len(ids) - 1):
-            others = at + 1 + np.flatnonzero(labels[at + 1:] != labels[at])
-            near = others[(values[others] != values[at]).sum(1) <= MAX_DISTANCE]
-            left.append(np.full(len(near), ids[at]))
-            right.append(ids[near])
-        return pa.table({"a": np.concatenate(left or [ids[:0]]), "b": np.concatenate(right or [ids[:0]])})
+            near = at + 1 + np.flatnonzero((labels[at + 1:] != labels[at])
+                                           & ((values[at + 1:] != values[at]).sum(1) <= MAX_DISTANCE))
+            for other in near.tolist():
+                if labels[other] != labels[at] and similar(set_of(at), set_of(other), percent):
+                    found.append((ids[at], ids[other]))
+                    labels[labels == labels[other]] = labels[at]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return rows.groupBy("key", "row", "column").applyInArrow(compare, "a long, b long").distinct()
+    return stored(rows.groupBy("centre", "row", "column").applyInArrow(compare, "a long, b long"), "links")
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -217,15 +229,16 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     are returned unlinked, with a null component, and are kept.  An id that
     occurs twice stands for one document, whose texts are linked."""
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    drawn = checkpointed(sketches(texts))
-    classes = checkpointed(drawn.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
-    keys = checkpointed(_bucket_keys(classes))
-    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = checkpointed(keys.join(sizes, "key"))
-    links = confirmed(_close(_with_centres(buckets), classes), texts, percent)
-    components = checkpointed(connected_components(links))
-    more = confirmed(_apart(buckets, components, classes), texts, percent)
+    drawn = stored(sketches(texts), "sketches")
+    classes = stored(drawn.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "classes")
+    keys = stored(_bucket_keys(classes), "keys")
+    buckets = stored(keys.join(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key"), "buckets")
+    stars = stored(_with_centres(buckets), "stars")
+    compared = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(texts.join(compared, "doc_id", "left_semi"), "texts")
+    links = confirmed(_close(stars, classes), texts, percent)
+    more = _links_apart(stars, connected_components(links), classes, texts, percent)
     same = drawn.join(classes.select("digest", F.col("doc_id").alias("b")), "digest").where("doc_id <> b").select(
         F.col("doc_id").alias("a"), "b")
     components = connected_components(links.unionByName(more).unionByName(same))

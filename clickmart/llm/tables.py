@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.session import run_folder
 from clickmart.sources.tables import read_table
 
 PACKAGE = Path(__file__).resolve().parent.parent
@@ -33,3 +34,11 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root``, for operators with Python tasks."""
     ship_package(spark)
     return read_table(spark, root, name)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder and read again, so
+    that later steps neither recompute it nor depend on any one executor."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
