@@ -18,37 +18,30 @@ def value_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one well-formed JSON object in valid UTF-8, with
+    nothing after it."""
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull()
+    return F.coalesce(strict & one_value, F.lit(False))
 
 
-def parse_event(text: Column) -> Column:
-    """Parse JSON text into the six-field event struct.
-
-    Fields absent or null in the JSON are NULL, unknown fields are ignored,
-    ``item_price`` keeps a quoted value without quotes and a number as
-    written, ``timestamp`` is NULL unless it is a whole number.  Text that is
-    not a JSON object gives NULL in every field.
-    """
-    parsed = F.from_json(text, SHOP_EVENT)
-    raw = F.regexp_extract(text, _RAW_NUMBER_PRICE, 1)
-    same_number = raw.try_cast("double") == parsed["item_price"].try_cast("double")
-    price = F.when((raw != "") & F.coalesce(same_number, F.lit(False)), raw).otherwise(parsed["item_price"])
-    fields = {f: parsed[f] for f in ("category", "event_type", "item_id")}
-    fields["item_price"] = price
-    fields["timestamp"] = parsed["timestamp"]
-    fields["uid"] = parsed["uid"]
-    ok = is_json_object(text)
-    return F.struct(*[F.when(ok, c).alias(name) for name, c in fields.items()])
+# A decimal number; words such as NaN and suffixed literals are no prices.
+_DECIMAL = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def price_amount(price: Column) -> Column:
-    """The price as a number; NULL or non-numeric text gives NULL."""
-    return price.try_cast("double")
+    """The price as a finite number; NULL or other text gives NULL."""
+    amount = F.when(price.rlike(_DECIMAL), price.try_cast("double"))
+    return F.when(F.abs(amount) < F.lit(float("inf")), amount)
 
 
 def with_event_fields(records: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
-    """``keep`` columns plus the six parsed event fields (see ``parse_event``).
+    """``keep`` columns plus the six parsed event fields .
+
+    Fields absent or null in the JSON are NULL, unknown fields are ignored,
+    ``item_price`` keeps a quoted value without quotes and a number as
+    written, ``timestamp`` is NULL unless it is a whole number.  Text that is
+    not a JSON object gives NULL in every field.
 
     The JSON text is parsed once per record: the parsed struct goes through
     a one-element ``inline``, which stops the optimizer from splitting the

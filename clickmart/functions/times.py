@@ -16,14 +16,26 @@ MS_PER_DAY = 86_400_000
 WEEKDAYS_BY_DAYOFWEEK = ["sun", "mon", "tue", "wed", "thu", "fri", "sat"]
 
 
+# Years 1 to 9999.  A time beyond them comes from a wrong unit (microseconds,
+# nanoseconds) and has no day and no window.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def in_calendar(ms: Column) -> Column:
+    """``ms`` if it lies in the calendar's years, else NULL."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
 def from_epoch_ms(ms: Column) -> Column:
-    """The instant as a TIMESTAMP, millisecond precision kept."""
-    return F.timestamp_millis(ms)
+    """The instant as a TIMESTAMP, millisecond precision kept; NULL beyond the
+    calendar."""
+    return F.timestamp_millis(in_calendar(ms))
 
 
 def utc_date(ms: Column) -> Column:
-    """The UTC calendar day of an epoch-ms instant (floor for negatives)."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """The UTC calendar day of an epoch-ms instant (floor for negatives); NULL
+    beyond the calendar."""
+    return F.date_from_unix_date(F.floor(in_calendar(ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def date_key(ms: Column) -> Column:
@@ -39,7 +51,7 @@ def hour_of_day(ms: Column) -> Column:
 def weekday_label(ms: Column) -> Column:
     """'mon' .. 'sun' of the UTC day."""
     names = F.array(*[F.lit(d) for d in WEEKDAYS_BY_DAYOFWEEK])
-    return F.when(ms.isNotNull(), F.element_at(names, F.dayofweek(utc_date(ms))))
+    return F.when(in_calendar(ms).isNotNull(), F.element_at(names, F.dayofweek(utc_date(ms))))
 
 
 def to_epoch_seconds(ts: Column) -> Column:

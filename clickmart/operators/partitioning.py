@@ -1,24 +1,10 @@
-"""Parallelism for CPU-heavy row work."""
+"""Broadcasts of checked size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before expensive per-row work
-    (JSON parsing, URL decoding) when the scan yields fewer tasks than
-    there are cores, as a single small file does.
-
-    A large input already arrives in many splits, so the check leaves it
-    alone and no shuffle is added; a small one pays one cheap round-robin
-    shuffle to use every core instead of one."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 # Row limit under which a lookup side is broadcast.  Segment ids and
 # (domain, category) pairs are short strings, so two million rows stay well
 # under a few hundred megabytes per executor.

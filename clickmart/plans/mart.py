@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.labels import age_bucket, normalize_label
 from clickmart.functions.urls import url_domain
-from clickmart.operators.partitioning import BROADCAST_ROW_LIMIT, checked_broadcast, spread
+from clickmart.operators.partitioning import BROADCAST_ROW_LIMIT, checked_broadcast
 from clickmart.operators.reshape import flatten_visits, quote_name, widen
 from clickmart.session import checkpointed
 from clickmart.sources.tables import read_table
@@ -87,7 +87,7 @@ def write_mart_jdbc(mart: DataFrame, url: str, table: str, options: dict[str, st
 
 
 def _weblogs(spark, root):
-    return spread(read_table(spark, root, "weblogs", ["uid", "visits"]))
+    return read_table(spark, root, "weblogs", ["uid", "visits"])
 
 
 def _cats(spark, root):

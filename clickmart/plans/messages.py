@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from clickmart.functions.events import is_json_object, value_text, with_event_fields
 from clickmart.functions.labels import normalize_label
 from clickmart.functions.times import date_key, from_epoch_ms
-from clickmart.operators.partitioning import spread
 from clickmart.session import run_folder
 from clickmart.sources.tables import read_table
 
@@ -78,7 +77,7 @@ def quarantine_reason(event_time: F.Column) -> F.Column:
     text = value_text(value)
     return (F.when(value.isNull(), "null_value")
             .when(F.length(value) == 0, "empty_value")
-            .when(~F.is_valid_utf8(text) | ~is_json_object(text), "bad_json")
+            .when(~is_json_object(text), "bad_json")
             .when(event_time.isNull(), "no_timestamp"))
 
 
@@ -128,7 +127,7 @@ def records_from_offsets(records: DataFrame, start: str | int | dict[int, int] =
 
 
 def _records(spark, root):
-    return spread(read_table(spark, root, "shop_messages"))
+    return read_table(spark, root, "shop_messages")
 
 
 def parse_shop_messages_from_tables(spark: SparkSession, root: str) -> DataFrame:

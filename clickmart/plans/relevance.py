@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.urls import url_domain
 from clickmart.operators.cleaning import clean_url_logs
-from clickmart.operators.partitioning import BROADCAST_ROW_LIMIT, checked_broadcast, spread
+from clickmart.operators.partitioning import BROADCAST_ROW_LIMIT, checked_broadcast
 from clickmart.operators.reshape import segment_members
 from clickmart.schemas import SEGMENT, URL_LOG
 from clickmart.session import checkpointed
@@ -169,7 +169,7 @@ def domain_relevance_job(spark: SparkSession, logs_path: str, segment_path: str,
 # --- the same plans over the Parquet tables --------------------------------
 
 def _logs(spark, root):
-    return spread(read_table(spark, root, "url_logs", ["uid", "ts", "url"]))
+    return read_table(spark, root, "url_logs", ["uid", "ts", "url"])
 
 
 def _segment(spark, root):

@@ -5,10 +5,9 @@ JSON lines under ``<prefix>/buy/`` and ``<prefix>/view/``, partitioned by
 ``p_date`` (the UTC day, ``yyyyMMdd``), with ``date`` kept in each record.
 Other types, unparsable and empty values are dropped; NULL users are kept.
 
-The topic is read once: both kinds go out in a single write partitioned by
-kind and day into a staging folder, whose two kind folders are then moved
-into place.  The write is rebalanced by (kind, day), so late events do not
-leave a small file in every day folder from every input task.
+The topic is read once into the checkpoint folder, and each kind's folder is
+written directly: nothing is moved or deleted, and a run that broke off can be
+resumed.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.times import date_key
 from clickmart.plans.messages import parse_messages
-from clickmart.operators.partitioning import spread
 from clickmart.schemas import EVENT_FIELDS
+from clickmart.session import checkpointed
 from clickmart.sources import files, fs
 from clickmart.sources.tables import read_table
 
@@ -39,39 +38,40 @@ def route_events(records: DataFrame) -> DataFrame:
                          F.col("event_type").alias("kind"))
 
 
-def write_routed(spark: SparkSession, routed: DataFrame, output_prefix: str) -> None:
-    """Write ``buy/`` and ``view/`` under ``output_prefix`` from one pass over
-    the routed rows.  Fails if either folder already exists."""
+def write_routed(spark: SparkSession, routed: DataFrame, output_prefix: str, resume: bool = False) -> None:
+    """Write ``buy/`` and ``view/`` under ``output_prefix``.
+
+    Fails if either folder already exists.  After a run that broke off,
+    ``resume`` keeps the folders that are complete and writes the others,
+    which hold no committed files."""
     prefix = output_prefix.rstrip("/")
-    for kind in KINDS:
-        if fs.exists(spark, f"{prefix}/{kind}"):
+    missing = [kind for kind in KINDS if not (resume and fs.exists(spark, f"{prefix}/{kind}/_SUCCESS"))]
+    for kind in missing:
+        if not resume and fs.exists(spark, f"{prefix}/{kind}"):
             raise OutputExists(f"{prefix}/{kind} already exists")
-    staging = f"{prefix}/_routing_staging"
-    # Rebalance by the folder keys: adaptive execution sizes the write tasks,
-    # splitting a large day and merging the sparse late-event days, so each
-    # day folder gets a few well-sized files instead of one per input task.
-    balanced = routed.select(*ROUTED_COLUMNS, "kind").hint("rebalance", "kind", "p_date")
-    balanced.write.mode("errorifexists").partitionBy("kind", "p_date").json(staging)
-    for kind in KINDS:
-        source = f"{staging}/kind={kind}"
-        if fs.exists(spark, source):
-            fs.rename(spark, source, f"{prefix}/{kind}")
-        else:
-            fs.mkdirs(spark, f"{prefix}/{kind}")
-    fs.delete_own(spark, staging)
+    for kind in missing:
+        # Rebalance by day: adaptive execution splits a large day and merges the
+        # sparse late-event days, so each day folder gets a few well-sized files.
+        rows = routed.where(F.col("kind") == kind).select(*ROUTED_COLUMNS).hint("rebalance", "p_date")
+        rows.write.mode("append" if resume else "errorifexists").partitionBy("p_date").json(f"{prefix}/{kind}")
 
 
 def route_events_job(spark: SparkSession, records: DataFrame, output_prefix: str,
-                     quarantine: bool = True) -> DataFrame:
+                     quarantine: bool = True, resume: bool = False) -> DataFrame:
     """Route a bounded read of the topic (see ``sources.kafka``) into the
     output folders and return the routed rows.  Messages that cannot yield
     an event are written as JSON lines to ``quarantine/`` beside them, with
-    the reason, so the run can report them."""
+    the reason, so the run can report them.
+
+    The topic is read once, into the checkpoint folder: all outputs cover the
+    same messages even while new ones arrive."""
     from clickmart.plans.messages import quarantine_bad_messages
+    records = checkpointed(records.select("partition", "offset", "value"))
     routed = route_events(records)
-    write_routed(spark, routed, output_prefix)
-    if quarantine:
-        quarantine_bad_messages(records).write.mode("errorifexists").json(f"{output_prefix.rstrip('/')}/quarantine")
+    write_routed(spark, routed, output_prefix, resume)
+    bad = f"{output_prefix.rstrip('/')}/quarantine"
+    if quarantine and not (resume and fs.exists(spark, f"{bad}/_SUCCESS")):
+        quarantine_bad_messages(records).write.mode("append" if resume else "errorifexists").json(bad)
     return routed
 
 
@@ -97,7 +97,7 @@ def latest_event_date(routed: DataFrame, after: str | None = None) -> DataFrame:
 
 
 def _routed(spark, root):
-    return route_events(spread(read_table(spark, root, "shop_messages")))
+    return route_events(read_table(spark, root, "shop_messages"))
 
 
 def route_events_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def latest_event_date_from_tables(spark: SparkSession, root: str, after: str | N
 def read_routed_events_from_tables(spark: SparkSession, root: str, kind: str = "view") -> DataFrame:
     """Route the topic table into a fresh folder under the checkpoint root
     and read one kind back from its day partitions."""
-    from clickmart.session import run_folder
+    from clickmart.session import checkpointed, run_folder
     prefix = run_folder(spark, "routed")
     write_routed(spark, _routed(spark, root), prefix)
     return read_routed_events(spark, prefix, kind)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.events import price_amount, with_event_fields
 from clickmart.functions.times import from_epoch_ms
-from clickmart.operators.partitioning import spread
 from clickmart.sources.tables import read_table
 
 WINDOW = "1 hour"
@@ -76,16 +75,16 @@ def approx_unique_visitors(events: DataFrame, window: str = WINDOW, lg_k: int =
     """Distinct users per window, estimated with a mergeable HLL sketch of
     fixed size (2^lg_k buckets, about 1.6% error at lg_k = 12).  The sketch
     holds exact coupons while a window has few users, so small counts come
-    out exact."""
+    out exact.  A letter before each id lets the empty id count as a user."""
     grouped = events.groupBy(F.window("event_time", window).alias("w")).agg(
-        F.hll_sketch_agg("uid", lg_k).alias("sketch"))
+        F.hll_sketch_agg(F.concat(F.lit("u"), "uid"), lg_k).alias("sketch"))
     return grouped.select(F.unix_seconds(F.col("w.start")).alias("start_ts"),
                           F.unix_seconds(F.col("w.end")).alias("end_ts"),
                           F.hll_sketch_estimate("sketch").cast("double").alias("unique_visitors"))
 
 
 def _events(spark, root):
-    return timed_events(spread(read_table(spark, root, "shop_messages", ["value", "timestamp"])))
+    return timed_events(read_table(spark, root, "shop_messages", ["value", "timestamp"]))
 
 
 def windowed_sales_batch_from_tables(spark: SparkSession, root: str) -> DataFrame:

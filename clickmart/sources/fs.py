@@ -22,18 +22,6 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, source: str, target: str) -> bool:
-    src, fs = _path(spark, source)
-    dst, _ = _path(spark, target)
-    return bool(fs.rename(src, dst))
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never an input)."""
-    p, fs = _path(spark, path)
-    fs.delete(p, True)
-
-
 def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries directly under ``path``."""
     p, fs = _path(spark, path)

@@ -51,6 +51,15 @@ def sales_metrics_stream(records: DataFrame, watermark: str | None = None) -> Da
     return windowed_sales(events)
 
 
+def _into(table: tables.StreamTable, checkpoint: str):
+    """A ``foreachBatch`` function that stores batches under the checkpoint's name."""
+    writer = tables.writer_name(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id, writer)
+    return write
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str, batch_fn=None, name: str | None = None):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
@@ -72,7 +81,7 @@ def start_sales_table(records: DataFrame, table: str, checkpoint: str, trigger:
     """Keep a table of windows current: each updated window replaces the row
     with the same ``start_ts``."""
     metrics = sales_metrics_stream(records, watermark)
-    return _start(metrics, checkpoint, trigger, "update", sales_table(table).write_batch)
+    return _start(metrics, checkpoint, trigger, "update", _into(sales_table(table), checkpoint))
 
 
 def start_sales_batches(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None):
@@ -105,10 +114,10 @@ def start_user_item_counts(records: DataFrame, table: str, checkpoint: str, trig
 
     The stream itself keeps no state: each micro-batch's routed events are
     counted inside the batch and added to the stored rows of the same key."""
-    store = counts_table(table)
+    store = _into(counts_table(table), checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(user_item_counts(batch), batch_id)
+        store(user_item_counts(batch), batch_id)
     return _start(route_events(records), checkpoint, trigger, "append", write)
 
 
@@ -121,7 +130,7 @@ def ingest_rows(records: DataFrame) -> DataFrame:
 def start_ingest(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
     """Load parsed messages keyed by (partition, offset); a record already
     stored is not stored again, so overlapping re-reads add nothing."""
-    return _start(ingest_rows(records), checkpoint, trigger, "append", ingest_table(table).write_batch)
+    return _start(ingest_rows(records), checkpoint, trigger, "append", _into(ingest_table(table), checkpoint))
 
 
 def ingest_batch(spark, records: DataFrame, table: str, load_id: int) -> None:

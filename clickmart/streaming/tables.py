@@ -1,14 +1,18 @@
 """Tables kept current by a stream, written once per micro-batch.
 
-Each micro-batch writes only its own rows, to ``<folder>/batch-<id>/``; a
-batch replayed after a failure rewrites the same folder with the same rows,
-so nothing is applied twice.  Every ``compact_every`` batches the rows up to
-that batch are merged into ``<folder>/base-<id>/``.  Readers take the newest
-complete base and the batch folders after it and merge them by key:
+Each micro-batch writes only its own rows, to
+``<folder>/batch-<number>-<writer>-<id>/``.  The writer names a checkpoint and
+the id is that checkpoint's batch id, so a batch replayed after a failure is
+recognised and applied once, while a stream started on a new checkpoint, whose
+ids begin at 0 again, adds batches of its own.  The number counts all batches
+of the table.  Every ``compact_every`` batches the rows up to that batch are
+merged into ``<folder>/base-<number>/``.  Readers take the newest complete base
+and the batch folders after it and merge them by key:
 
 * ``add``      sums the value columns (running counts),
 * ``replace``  keeps the row of the newest batch (latest window values),
-* ``first``    keeps the row of the oldest batch (load each key once).
+* ``first``    keeps the row of the oldest batch; a key that is already in the
+  table is not stored again.
 
 Writes cost the size of the batch, not of the table; a read or a compaction
 costs the base plus the batches since it.
@@ -16,6 +20,7 @@ costs the base plus the batches since it.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,30 +41,32 @@ class StreamTable:
     mode: str = "add"
     compact_every: int = 20
 
-    def _complete(self, spark: SparkSession, prefix: str) -> list[int]:
-        root = self.folder.rstrip("/")
-        found = []
-        for name, is_dir in fs.list_children(spark, root):
-            if is_dir and name.startswith(prefix) and name[len(prefix):].isdigit():
-                if fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-                    found.append(int(name[len(prefix):]))
-        return sorted(found)
+    def _folders(self, spark: SparkSession, prefix: str) -> list[tuple[int, str]]:
+        """Numbers and names of the folders with a prefix, in order."""
+        return sorted((int(name.split("-")[1]), name) for name, is_dir in fs.list_children(spark, self.folder)
+                      if is_dir and name.startswith(prefix) and name.split("-")[1].isdigit())
 
-    def _path(self, prefix: str, batch_id: int) -> str:
-        return f"{self.folder.rstrip('/')}/{prefix}{batch_id:012d}"
+    def _path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}"
+
+    def _is_complete(self, spark: SparkSession, name: str) -> bool:
+        return fs.exists(spark, f"{self._path(name)}/_SUCCESS")
+
+    def _newest_base(self, spark: SparkSession, upto: int | None = None) -> tuple[int, str] | None:
+        return next((base for base in reversed(self._folders(spark, _BASE))
+                     if (upto is None or base[0] <= upto) and self._is_complete(spark, base[1])), None)
 
     def _columns(self, spark: SparkSession) -> list[str]:
         return spark.createDataFrame([], self.schema).columns
 
-    def _parts(self, spark: SparkSession, upto: int | None, below: int | None = None) -> DataFrame:
-        """Rows of the newest base at or before ``upto`` (and before
-        ``below``) and of the batches after it up to ``upto``, each tagged
-        with the batch id it came from."""
-        bases = [b for b in self._complete(spark, _BASE)
-                 if (upto is None or b <= upto) and (below is None or b < below)]
-        start = bases[-1] if bases else -1
-        batches = [b for b in self._complete(spark, _BATCH) if b > start and (upto is None or b <= upto)]
-        paths = ([self._path(_BASE, start)] if bases else []) + [self._path(_BATCH, b) for b in batches]
+    def _parts(self, spark: SparkSession, upto: int | None) -> DataFrame:
+        """Rows of the newest base at or before batch number ``upto`` and of
+        the batches after it, each tagged with its batch number."""
+        base = self._newest_base(spark, upto)
+        start = base[0] if base else -1
+        batches = [name for number, name in self._folders(spark, _BATCH)
+                   if number > start and (upto is None or number <= upto) and self._is_complete(spark, name)]
+        paths = [self._path(name) for name in ([base[1]] if base else []) + batches]
         if not paths:
             return spark.createDataFrame([], self.schema + f", {_ORDER} BIGINT")
         return spark.read.schema(self.schema + f", {_ORDER} BIGINT").parquet(*paths)
@@ -79,19 +86,36 @@ class StreamTable:
         """The table's content (after batch ``upto`` when given)."""
         return self._merge(self._parts(spark, upto), spark).select(*self._columns(spark))
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's rows as they are (no shuffle); readers and
-        compactions merge them by key."""
+    def write_batch(self, batch: DataFrame, batch_id: int, writer: str = "main") -> None:
+        """Store one micro-batch of a writer; readers and compactions merge
+        the rows by key.  A batch that is already part of a base is not
+        written again."""
         spark = batch.sparkSession
-        tagged = batch.select(*self._columns(spark)).withColumn(_ORDER, F.lit(batch_id).cast("bigint"))
-        tagged.write.mode("overwrite").parquet(self._path(_BATCH, batch_id))
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(spark, batch_id)
+        known = self._folders(spark, _BATCH)
+        number, name = next((found for found in known if found[1].endswith(f"-{writer}-{batch_id}")), (None, None))
+        base = self._newest_base(spark)
+        if number is None:
+            number = max([-1, *(found for found, _ in known[-1:]), *([base[0]] if base else [])]) + 1
+            name = f"{_BATCH}{number:012d}-{writer}-{batch_id}"
+        elif base and number <= base[0]:
+            return
+        rows = batch.select(*self._columns(spark))
+        if self.mode == "first":
+            stored = self._parts(spark, number - 1).select(*self.keys)
+            rows = rows.dropDuplicates(list(self.keys)).join(stored, list(self.keys), "left_anti").select(*rows.columns)
+        rows.withColumn(_ORDER, F.lit(number).cast("bigint")).write.mode("overwrite").parquet(self._path(name))
+        if (number + 1) % self.compact_every == 0:
+            self.compact(spark, number)
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Merge everything up to batch ``upto`` into a new base."""
-        merged = self._merge(self._parts(spark, upto, below=upto), spark)
-        merged.write.mode("overwrite").parquet(self._path(_BASE, upto))
+        """Merge everything up to batch number ``upto`` into a new base."""
+        merged = self._merge(self._parts(spark, upto), spark)
+        merged.write.mode("overwrite").parquet(self._path(f"{_BASE}{upto:012d}"))
+
+
+def writer_name(checkpoint: str) -> str:
+    """A short name for the stream that keeps its progress in ``checkpoint``."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
 def append_batches(folder: str):

@@ -103,3 +103,48 @@ def test_partitioned_json_round_trip(spark, tmp_path):
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
     with pytest.raises(AnalysisException):
         files.write_partitioned_json(df, path)
+
+
+def test_times_beyond_the_calendar_stop_nothing(spark):
+    """Seconds, microseconds, nanoseconds and the largest long as event times."""
+    times = [1709251200000, 1709251200, 1709251200000000, 1709251200000000000, 2**63 - 1]
+    rows = [(0, i, bytearray(f'{{"event_type":"buy","item_price":5,"uid":"u","timestamp":{t}}}', "utf-8"))
+            for i, t in enumerate(times)]
+    records = spark.createDataFrame(rows, "partition INT, offset BIGINT, value BINARY")
+    days = [r["date"] for r in routing.route_events(records).orderBy("timestamp").collect()]
+    assert days == ["19700120", "20240301", None, None, None]
+    arrived = records.withColumn("timestamp", F.current_timestamp())
+    assert sales.windowed_sales(sales.timed_events(arrived)).agg(F.sum("revenue")).first()[0] == 10.0
+
+
+def test_only_decimal_prices_count(spark):
+    prices = ['"NaN"', '"Infinity"', '"5d"', '"7.5"', "2", "null"]
+    rows = [(bytearray(f'{{"event_type":"buy","item_price":{p},"uid":"u","timestamp":1709251200000}}', "utf-8"),)
+            for p in prices]
+    records = spark.createDataFrame(rows, "value BINARY").withColumn("timestamp", F.current_timestamp())
+    row = sales.windowed_sales(sales.timed_events(records)).first()
+    assert (row["revenue"], row["purchases"]) == (9.5, 6)
+
+
+def test_a_value_is_either_parsed_or_quarantined(spark):
+    """The values are deliberately corrupted for the test."""
+    values = [b'{"timestamp":1}', b'{"timestamp":1} junk', b'{"timestamp":1}{"b":2}', b"{'timestamp':1}",
+              b'{"timestamp":1,"uid":"\xff"}', b"[1]", b"", None]
+    records = spark.createDataFrame([(0, i, v if v is None else bytearray(v)) for i, v in enumerate(values)],
+                                    "partition INT, offset BIGINT, value BINARY")
+    from clickmart.plans import messages
+    parsed = {r["offset"] for r in messages.parse_messages(records).where("timestamp is not null").collect()}
+    bad = {r["offset"] for r in messages.quarantine_bad_messages(records).collect()}
+    assert parsed == {0} and bad == set(range(1, 8))
+
+
+def test_routing_resumes_after_a_failure_between_the_folders(spark, tmp_path):
+    rows = [(0, i, bytearray(f'{{"event_type":"{kind}","timestamp":1709251200000}}', "utf-8"))
+            for i, kind in enumerate(["buy", "view", "view"])]
+    routed = routing.route_events(spark.createDataFrame(rows, "partition INT, offset BIGINT, value BINARY"))
+    prefix = str(tmp_path / "routed")
+    routed.where("kind = 'buy'").select(*routing.ROUTED_COLUMNS).write.partitionBy("p_date").json(f"{prefix}/buy")
+    with pytest.raises(routing.OutputExists):
+        routing.write_routed(spark, routed, prefix)
+    routing.write_routed(spark, routed, prefix, resume=True)
+    assert [routing.read_routed_events(spark, prefix, kind).count() for kind in routing.KINDS] == [1, 2]

@@ -3,6 +3,7 @@ merged counts equal their batch forms."""
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickmart.plans import matrix, routing, sales
@@ -126,3 +127,27 @@ def test_watermark_drops_events_behind_it(spark, tmp_path):
     run(jobs.start_sales_table(read_topic_files_stream(spark, archive, 1), table, ckpt, DRAIN, watermark="1 hour"))
     got = {r.start_ts: r.revenue for r in jobs.sales_table(table).read(spark).collect()}
     assert got[1577836800] == 100.0
+
+
+def _ingested(spark, table):
+    return sorted((r["partition"], r["offset"]) for r in jobs.ingest_table(table).read(spark).collect())
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_ingest_from_a_new_checkpoint_keeps_every_message_once(spark, tmp_path, compacted):
+    """Batch ids start at 0 again on a new checkpoint and its offsets overlap."""
+    store = jobs.ingest_table(str(tmp_path / f"ingest-{compacted}"))
+
+    def batch(offsets):
+        rows = [(0, offset, None, "c", "buy", "i", "1", "u", offset) for offset in offsets]
+        return spark.createDataFrame(rows, jobs.INGEST_SCHEMA)
+
+    store.write_batch(batch(range(0, 3)), 0, "first")
+    store.write_batch(batch(range(3, 5)), 1, "first")
+    if compacted:
+        store.compact(spark, 1)
+    store.write_batch(batch(range(2, 8)), 0, "second")
+    store.write_batch(batch(range(2, 8)), 0, "second")   # replay after a failure
+    assert _ingested(spark, store.folder) == [(0, offset) for offset in range(8)]
+    stored = store._parts(spark, None).count()
+    assert stored == 8   # no message is stored twice
