@@ -54,19 +54,25 @@ class Dictionaries:
         return (ordinary - toxic) / len(word)
 
 
+def _beginnings(word: bytes) -> list[bytes]:
+    """The beginnings of a word from 4 bytes on, then the word with its end."""
+    return [*(word[:size] for size in range(4, min(len(word) + 1, 12))), word + b" "]
+
+
 def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> Dictionaries:
     """Dictionaries of equal size from the words of labelled documents.
 
     Both hold the most common ordinary words.  The toxic one adds the words
     whose beginning occurs in far more toxic documents than chance allows, the
     ordinary one further ordinary words."""
-    counts = []
-    for group in (toxic, ordinary):
-        counts.append(Counter())
-        for words in group:
-            seen = set(words)
-            counts[-1].update({word[:size] for word in seen for size in range(4, min(len(word) + 1, 12))})
-            counts[-1].update(word + b" " for word in seen)
+    counts = [Counter(), Counter()]
+    for words in toxic:
+        counts[0].update({part for word in set(words) for part in _beginnings(word)})
+    frequent = {part for part, n in counts[0].items() if n >= MIN_DOCUMENTS}
+    for words in ordinary:  # of these only whole words and what may mark toxic text
+        seen = set(words)
+        counts[1].update(frequent.intersection(part for word in seen for part in _beginnings(word)[:-1]))
+        counts[1].update(word + b" " for word in seen)
     share = len(toxic) / max(1, len(toxic) + len(ordinary))
 
     def deviation(part: bytes) -> float:
@@ -74,7 +80,7 @@ def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) ->
         return (counts[0][part] - n * share) / math.sqrt(n * share * (1 - share) or 1)
 
     beginnings: list[bytes] = []
-    ranked = sorted((part for part, n in counts[0].items() if n >= MIN_DOCUMENTS),
+    ranked = sorted(frequent,
                     key=lambda part: (-deviation(part), -len(part), part))
     for part in ranked:
         if deviation(part) < MIN_DEVIATION or len(beginnings) == MAX_BEGINNINGS:
@@ -120,7 +126,8 @@ def _logistic(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
 def train_model(examples: list[tuple[str | None, int]]) -> ToxicityModel:
     """Fit on (text, 0 or 1): two thirds make the dictionaries, one third the
     threshold and the probabilities."""
-    split = [(letter_words(text), label) for text, label in examples]
+    shared: dict[bytes, bytes] = {}  # equal words are held once
+    split = [([shared.setdefault(word, word) for word in letter_words(text)], label) for text, label in examples]
     fitted = [row for at, row in enumerate(split) if at % 3]
     dictionaries = train_dictionaries([words for words, label in fitted if label],
                                       [words for words, label in fitted if not label])
