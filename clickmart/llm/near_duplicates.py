@@ -232,10 +232,14 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     drawn = stored(sketches(texts), "sketches")
     classes = stored(drawn.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "classes")
-    keys = stored(_bucket_keys(classes), "keys")
-    buckets = stored(keys.join(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key"), "buckets")
+    # Few keys are shared and few classes are compared.  Both lists are stored
+    # before they are joined, so that Spark plans by their true size and moves
+    # neither all keys nor all texts to meet a short list.
+    keys = _bucket_keys(classes)
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "shared")
+    buckets = stored(keys.join(shared, "key"), "buckets")
     stars = stored(_with_centres(buckets), "stars")
-    compared = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    compared = stored(stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
     texts = stored(texts.join(compared, "doc_id", "left_semi"), "texts")
     links = confirmed(_close(stars, classes), texts, percent)
     more = _links_apart(stars, connected_components(links), classes, texts, percent)
