@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators.reshape import unpivot_matrix, widen
+from clickmart.operators.reshape import quote_name, unpivot_matrix, widen
 from clickmart.plans.routing import KINDS, route_events
 from clickmart.session import checkpointed
 from clickmart.sources import snapshots
@@ -77,18 +77,16 @@ def update_user_item_matrix(previous: DataFrame, version: str, routed: DataFrame
     """The updated wide matrix: the snapshot's users (all-zero ones too) and
     labels, plus new users and labels, with the new counts added.
 
-    The label list is the snapshot's columns plus the labels of the new
-    events only, so discovering it never runs the merge itself."""
-    new_counts = checkpointed(user_item_counts(new_events(routed, version)))
-    old = matrix_cells(previous).where(F.col("count") != 0)
-    cells = (old.unionByName(new_counts.select("uid", "label", F.col("events").alias("count")))
-             .groupBy("uid", "label").agg(F.sum("count").cast("bigint").alias("count")))
-    old_labels = [c for c in previous.columns if c != "uid"]
+    Only the new counts are widened.  Their rows are put under the snapshot's
+    and each column is summed per user, in one shuffle on ``uid``."""
+    new_counts = checkpointed(user_item_counts(new_events(routed, version)).withColumnRenamed("events", "count"))
     new_labels = label_list(new_counts)
-    labels = sorted(set(old_labels) | set(new_labels))
-    # Every previous user keeps a row, even with no non-zero cell.
-    keep_users = previous.select("uid", F.lit(None).cast("string").alias("label"), F.lit(0).cast("bigint").alias("count"))
-    return widen_matrix(cells.unionByName(keep_users), labels)
+    labels = sorted({c for c in previous.columns if c != "uid"} | set(new_labels))
+    rows = previous.unionByName(widen_matrix(new_counts, new_labels), allowMissingColumns=True)
+    if not labels:
+        return rows.distinct()
+    return rows.groupBy("uid").agg(*[
+        F.coalesce(F.sum(F.col(quote_name(name))), F.lit(0)).cast("bigint").alias(name) for name in labels])
 
 
 def latest_day(routed: DataFrame):
