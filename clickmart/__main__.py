@@ -10,6 +10,10 @@ with ``--conf`` at submit time:
 * ``agg``          spark.agg.kafka_servers, spark.agg.topic_in, spark.agg.topic_out, spark.agg.checkpoint
 * ``users_items``  spark.users_items.input_dir, spark.users_items.output_dir, spark.users_items.update (0 or 1)
 * ``features``     spark.features.weblogs (JSON), spark.features.matrix (snapshot folder), spark.features.output
+* ``mart``         spark.mart.keyspace and spark.mart.clients (Cassandra table), spark.mart.es_nodes and
+                   spark.mart.shop_visits (Elasticsearch index), spark.mart.weblogs (JSON), spark.mart.categories_url
+                   and spark.mart.categories, spark.mart.output_url and spark.mart.output (JDBC tables),
+                   [spark.mart.user, spark.mart.password]
 """
 
 from __future__ import annotations
@@ -65,8 +69,21 @@ def run(job: str, spark: SparkSession) -> None:
         _, matrix = read_latest_snapshot(spark, get("spark.features.matrix"))
         user_features_job(spark, read_json(spark, get("spark.features.weblogs"), WEBLOG), matrix,
                           get("spark.features.output"))
+    elif job == "mart":
+        from clickmart.plans.mart import client_mart_job
+        from clickmart.schemas import WEBLOG
+        from clickmart.sources import stores
+        from clickmart.sources.files import read_json
+        login = {key: get(f"spark.mart.{key}", "") for key in ("user", "password")}
+        login = {key: value for key, value in login.items() if value}
+        client_mart_job(
+            stores.read_cassandra(spark, get("spark.mart.keyspace"), get("spark.mart.clients")),
+            stores.read_elasticsearch(spark, get("spark.mart.shop_visits"), get("spark.mart.es_nodes")),
+            read_json(spark, get("spark.mart.weblogs"), WEBLOG),
+            stores.read_jdbc(spark, get("spark.mart.categories_url"), get("spark.mart.categories"), login),
+            get("spark.mart.output_url"), get("spark.mart.output"), login)
     else:
-        raise SystemExit(f"unknown job {job!r}; one of ratings, relevance, filter, agg, users_items, features")
+        raise SystemExit(f"unknown job {job!r}; one of ratings, relevance, filter, agg, users_items, features, mart")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -86,6 +86,12 @@ def write_mart_jdbc(mart: DataFrame, url: str, table: str, options: dict[str, st
     write_jdbc(mart, url, table, options)
 
 
+def client_mart_job(clients: DataFrame, shop_visits: DataFrame, weblogs: DataFrame, domain_cats: DataFrame,
+                    url: str, table: str, options: dict[str, str] | None = None) -> None:
+    """Build the mart and replace the rows of a relational table with it."""
+    write_mart_jdbc(client_mart(clients, shop_visits, weblogs, domain_cats), url, table, options)
+
+
 def _weblogs(spark, root):
     return read_table(spark, root, "weblogs", ["uid", "visits"])
 

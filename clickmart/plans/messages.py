@@ -8,6 +8,8 @@ the topic by offsets.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from pyspark.sql import types as T
 from clickmart.functions.events import is_json_object, value_text, with_event_fields
 from clickmart.functions.labels import normalize_label
 from clickmart.functions.times import date_key, from_epoch_ms
-from clickmart.session import run_folder
+from clickmart.schemas import SHOP_EVENT
 from clickmart.sources.tables import read_table
 
 
@@ -32,29 +34,42 @@ def parse_messages(records: DataFrame) -> DataFrame:
 def parse_messages_inferred(spark: SparkSession, records: DataFrame) -> DataFrame:
     """Parse values with a schema inferred from every parsable value.
 
-    Spark's JSON inference is run over the valid values staged as text in
-    the shared work folder (whole numbers give BIGINT, fractions DOUBLE, text
-    or mixtures STRING); the records are then parsed with that schema, so
-    unknown fields survive as columns.  Text columns keep numbers exactly as
+    One aggregation merges the types of all values (whole numbers give
+    BIGINT, fractions DOUBLE, text or mixtures STRING); the records are then
+    parsed with that schema, so unknown fields survive as columns.  Event
+    fields that no value holds are NULL.  Text columns keep numbers exactly as
     written.  Records whose value is not a JSON object drop.
     """
     text = value_text(F.col("value"))
     valid = records.select("partition", "offset", text.alias("text")).where(is_json_object(F.col("text")))
-    staged = run_folder(spark, "inferred-json")
-    valid.select("text").write.text(staged)
-    schema = spark.read.json(staged).schema
-    if not schema.fields:
-        return valid.select("partition", "offset")
-    parsed = F.from_json(F.col("text"), schema)
-    known = [f for f in PARSED_ORDER if f in schema.fieldNames()]
-    ordered = [schema[f] for f in known] + [f for f in schema.fields if f.name not in known]
+    found = valid.agg(F.schema_of_variant_agg(F.try_parse_json("text"))).first()[0]
+    schema = _column_type(T.DataType.fromDDL(_OBJECT.sub(lambda m: m[1] or "STRUCT<", found)))
+    inferred = {f.name: f for f in schema.fields} if isinstance(schema, T.StructType) else {}
+    fields = [inferred.pop(name, SHOP_EVENT[name]) for name in PARSED_ORDER] + list(inferred.values())
+    parsed = valid.select("partition", "offset", "text", F.from_json("text", T.StructType(fields)).alias("event"))
     columns = []
-    for field in ordered:
-        value = parsed[field.name]
+    for field in fields:
+        value = F.col("event")[field.name]
         if isinstance(field.dataType, T.StringType):
             value = _number_as_written(F.col("text"), field.name, value)
         columns.append(value.alias(field.name))
-    return valid.select("partition", "offset", *columns)
+    return parsed.select("partition", "offset", *columns)
+
+
+# The start of an object's type in a merged schema, or a quoted field name.
+_OBJECT = re.compile(r"(`(?:[^`]|``)*`)|OBJECT<")
+
+
+def _column_type(found: T.DataType) -> T.DataType:
+    """The column type for a merged JSON type: fractions are DOUBLE, mixtures
+    and fields that are always null STRING."""
+    if isinstance(found, T.StructType):
+        return T.StructType([T.StructField(f.name, _column_type(f.dataType)) for f in found.fields])
+    if isinstance(found, T.ArrayType):
+        return T.ArrayType(_column_type(found.elementType))
+    if isinstance(found, T.DecimalType):
+        return T.DoubleType()
+    return T.StringType() if isinstance(found, (T.VariantType, T.NullType)) else found
 
 
 def _number_as_written(text, name: str, parsed):

@@ -37,10 +37,26 @@ def kafka_options(servers: str, topic: str, **extra: str) -> dict[str, str]:
     return opts
 
 
+def topic_partitions(spark: SparkSession, servers: str, topic: str) -> list[int]:
+    """The partition numbers of a topic, asked from its brokers."""
+    java = spark._jvm
+    settings = java.java.util.Properties()
+    settings.put("bootstrap.servers", servers)
+    admin = java.org.apache.kafka.clients.admin.AdminClient.create(settings)
+    try:
+        topics = admin.describeTopics(java.java.util.Collections.singletonList(topic)).allTopicNames().get()
+        return sorted(found.partition() for found in topics.get(topic).partitions())
+    finally:
+        admin.close()
+
+
 def read_kafka_batch(spark: SparkSession, servers: str, topic: str,
                      offset: str | int | dict[int, int] = "earliest",
                      partitions: list[int] | None = None) -> DataFrame:
-    """A bounded read from the start offsets to the end present now."""
+    """A bounded read from the start offsets to the end present now.  The
+    topic's partitions are looked up when the offsets must name them all."""
+    if partitions is None and offset not in ("earliest", "latest"):
+        partitions = topic_partitions(spark, servers, topic)
     opts = kafka_options(servers, topic, startingOffsets=starting_offsets(topic, offset, partitions),
                          endingOffsets="latest")
     return spark.read.format("kafka").options(**opts).load()

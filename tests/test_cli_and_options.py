@@ -68,3 +68,49 @@ def test_users_items_job_from_settings(spark, sf0001, tmp_path):
     finally:
         for key in keys:
             spark.conf.unset(key)
+
+
+def test_numeric_offset_names_every_partition(monkeypatch):
+    class Reader:
+        def format(self, name):
+            return self
+
+        def options(self, **options):
+            self.given = options
+            return self
+
+        def load(self):
+            return self.given
+
+    class Session:
+        read = Reader()
+
+    monkeypatch.setattr(kafka, "topic_partitions", lambda spark, servers, topic: [0, 1, 2])
+    given = kafka.read_kafka_batch(Session(), "s:1", "t", 100)
+    assert json.loads(given["startingOffsets"]) == {"t": {"0": 100, "1": -2, "2": -2}}
+    assert kafka.read_kafka_batch(Session(), "s:1", "t")["startingOffsets"] == "earliest"
+
+
+def test_mart_job_from_settings(spark, tmp_path, monkeypatch):
+    clients = spark.createDataFrame([("u1", "F", 30), ("u2", "M", 50)], "uid string, gender string, age int")
+    shop = spark.createDataFrame([("u1", "Toys"), ("u1", "Toys")], "uid string, category string")
+    categories = spark.createDataFrame([("a.ru", "news")], "domain string, category string")
+    logs = str(tmp_path / "logs")
+    spark.createDataFrame([("u2", [(0, "http://www.a.ru/x")])],
+                          "uid string, visits array<struct<timestamp:bigint,url:string>>").write.json(logs)
+    written = {}
+    monkeypatch.setattr(stores, "read_cassandra", lambda spark, keyspace, table: clients)
+    monkeypatch.setattr(stores, "read_elasticsearch", lambda spark, index, nodes: shop)
+    monkeypatch.setattr(stores, "read_jdbc", lambda spark, url, table, options: categories)
+    monkeypatch.setattr(stores, "write_jdbc", lambda df, url, table, options: written.update({(url, table): df.collect()}))
+    settings = {"keyspace": "k", "clients": "c", "es_nodes": "n", "shop_visits": "v", "weblogs": logs,
+                "categories_url": "jdbc:a", "categories": "d", "output_url": "jdbc:b", "output": "mart"}
+    for key, value in settings.items():
+        spark.conf.set(f"spark.mart.{key}", value)
+    try:
+        cli.run("mart", spark)
+    finally:
+        for key in settings:
+            spark.conf.unset(f"spark.mart.{key}")
+    rows = {r.uid: (r.shop_toys, r.web_news) for r in written["jdbc:b", "mart"]}
+    assert rows == {"u1": (2, None), "u2": (None, 1)}

@@ -177,3 +177,13 @@ def test_feature_aggregates_match_brute_force_on_odd_tables(spark):
         assert shares[u].visits == len(items)
         assert shares[u].web_fraction_work_hours == pytest.approx(sum(9 <= h < 18 for h in hours) / len(items))
         assert shares[u].web_fraction_evening_hours == pytest.approx(sum(18 <= h < 24 for h in hours) / len(items))
+
+
+def test_features_keep_no_further_scan_of_the_visits(spark, tmp_path):
+    from clickmart.plans import features
+    logs, matrix = str(tmp_path / "logs"), spark.createDataFrame([("u1", 1)], "uid string, view_a bigint")
+    spark.createDataFrame([("u1", [(0, "http://a.ru/"), (0, "http://b.ru/")])],
+                          "uid string, visits array<struct<timestamp:bigint,url:string>>").write.parquet(logs)
+    result = features.user_features(spark.read.parquet(logs), matrix, k=5)
+    assert result.inputFiles() == []
+    assert result.first().domain_features == [1.0, 1.0]

@@ -128,3 +128,13 @@ def test_pivot_count_keeps_keys_of_unlisted_labels(spark):
     df = spark.createDataFrame([("u1", "a.b"), ("u1", "a.b"), ("u2", None)], "uid string, label string")
     rows = {r.uid: r["a.b"] for r in pivot_count(df, "uid", "label", ["a.b"]).collect()}
     assert rows == {"u1": 2, "u2": 0}
+
+
+def test_daily_chain_ends_at_the_plain_counts(spark, sf0001, tmp_path):
+    events = matrix._routed(spark, sf0001).where(F.col("p_date").isNotNull())
+    days = sorted(r[0] for r in events.select("p_date").distinct().collect())[:3]
+    events = events.where(F.col("p_date").isin(days))
+    cells = matrix.daily_chain_cells(spark, events, str(tmp_path / "chain")).collect()
+    assert {r.version for r in cells} == {days[-1]}
+    assert {(r.uid, r.label): r["count"] for r in cells} == {
+        (r.uid, r.label): r.events for r in matrix.user_item_counts(events).collect()}

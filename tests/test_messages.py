@@ -106,3 +106,19 @@ def test_item_labels(spark, sf001):
         assert "-" not in r.view_label and " " not in r.view_label
         assert r.view_label == "view_" + r.item_id.lower().replace("-", "_").replace(" ", "_")
         assert r.buy_label == "buy_" + r.view_label[len("view_"):]
+
+
+def test_inferred_schema_of_odd_values(spark):
+    # made-up values: a line break between fields, a mixture, a fraction, text that is no object
+    values = [b'{"event_type":"buy",\n"extra":1}', b'{"extra":"x","size":1.5}', b'{"size":2,"a.b":null}', b"[1]", None]
+    schema = "partition int, offset bigint, value binary"
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], schema)
+    parsed = messages.parse_messages_inferred(spark, df)
+    types = dict(parsed.dtypes)
+    assert parsed.columns[:8] == ["partition", "offset", *FIELDS]
+    assert (types["extra"], types["size"], types["a.b"], types["timestamp"]) == ("string", "double", "string", "bigint")
+    rows = {r.offset: r for r in parsed.collect()}
+    assert sorted(rows) == [0, 1, 2]
+    assert (rows[0].event_type, rows[0].extra, rows[1].extra, rows[2]["size"]) == ("buy", "1", "x", 2.0)
+    nothing = messages.parse_messages_inferred(spark, df.where("offset > 2"))
+    assert nothing.columns == ["partition", "offset", *FIELDS] and nothing.count() == 0
