@@ -2,10 +2,12 @@
 
 Two zstandard dictionaries are trained, one on ordinary text and one on toxic
 text.  Each word of a document, in a short window of common words, is
-compressed with both; what the toxic dictionary saves, as a share of the word's
-length, says how much the word belongs to toxic text.  How many words must save
-how much is calibrated on labelled documents that the dictionaries have not
-seen, which also turns the result into a probability.
+compressed with both; what the toxic dictionary saves, against the square root
+of the word's length, says how much the word belongs to toxic text.  A document
+is described by how many words save how much, and by how many begin like the
+words that only the toxic dictionary holds.  Labelled documents that the
+dictionaries have not seen choose which words those are and turn the
+description into a probability.
 """
 
 from __future__ import annotations
@@ -26,23 +28,29 @@ from clickmart.llm.tables import corpus_table
 from clickmart.llm.words import letter_words, small_batches
 
 SHARED_WORDS, TAIL_WORDS, LEVEL = 200, 6, 6
-MIN_DOCUMENTS, MIN_DEVIATION, MAX_BEGINNINGS, MAX_MARKED = 5, 8.0, 40, 800
-THRESHOLDS = (0.3, 0.4, 0.5, 0.6, 0.7)
+MIN_DOCUMENTS = 5
+# By how many standard deviations a toxic beginning must be too frequent.
+DEVIATIONS = (4.0, 5.0, 6.0, 7.0, 8.0)
+# Levels of what the toxic dictionary saves on a word.
+THRESHOLDS = (1.0, 1.3, 1.5, 1.8, 2.1)
 
 
 @dataclass
 class Dictionaries:
-    """The contents of both dictionaries, and the words that end a window."""
+    """The contents of both dictionaries, the words that end a window, and the
+    beginnings of the words that only the toxic dictionary holds."""
     ordinary: bytes
     toxic: bytes
     tail: bytes
+    beginnings: frozenset[bytes]
     _compressors: list = field(default_factory=list, repr=False)
 
     def __getstate__(self):
-        return {"ordinary": self.ordinary, "toxic": self.toxic, "tail": self.tail, "_compressors": []}
+        return {"ordinary": self.ordinary, "toxic": self.toxic, "tail": self.tail,
+                "beginnings": self.beginnings, "_compressors": []}
 
     def saving(self, word: bytes) -> float:
-        """What the toxic dictionary saves on a word, as a share of its length."""
+        """What the toxic dictionary saves on a word, against the root of its length."""
         if not self._compressors:
             for content in (self.ordinary, self.toxic):
                 trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -51,7 +59,14 @@ class Dictionaries:
                     level=LEVEL, dict_data=trained, write_content_size=False, write_dict_id=False).compress)
         window = b" " + word + self.tail
         ordinary, toxic = (len(compress(window)) for compress in self._compressors)
-        return (ordinary - toxic) / len(word)
+        return (ordinary - toxic) / math.sqrt(len(word))
+
+    def kind(self, word: bytes) -> int:
+        """Twice the number of thresholds that the word's saving reaches, and 1
+        more if it begins like a toxic word."""
+        saving = self.saving(word)
+        return 2 * sum(saving >= threshold for threshold in THRESHOLDS) + (
+            not self.beginnings.isdisjoint(_starts_of(word + b" ")))
 
 
 def _beginnings(word: bytes) -> list[bytes]:
@@ -59,12 +74,19 @@ def _beginnings(word: bytes) -> list[bytes]:
     return [*(word[:size] for size in range(4, min(len(word) + 1, 12))), word + b" "]
 
 
-def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> Dictionaries:
-    """Dictionaries of equal size from the words of labelled documents.
+def _starts_of(part: bytes) -> list[bytes]:
+    """The beginnings that ``part``, itself a beginning, starts with."""
+    return [*(part[:size] for size in range(4, min(len(part), 12))), part]
+
 
-    Both hold the most common ordinary words.  The toxic one adds the words
-    whose beginning occurs in far more toxic documents than chance allows, the
-    ordinary one further ordinary words."""
+def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]],
+                       deviations: tuple[float, ...] = DEVIATIONS) -> list[Dictionaries]:
+    """Dictionaries of equal size from the words of labelled documents, a pair
+    for each limit in ``deviations``.
+
+    Both hold the most common ordinary words.  The toxic one adds all words
+    whose beginning occurs in more toxic documents than chance allows, by the
+    limit in standard deviations; the ordinary one further ordinary words."""
     counts = [Counter(), Counter()]
     for words in toxic:
         counts[0].update({part for word in set(words) for part in _beginnings(word)})
@@ -79,42 +101,50 @@ def train_dictionaries(toxic: list[list[bytes]], ordinary: list[list[bytes]]) ->
         n = counts[0][part] + counts[1][part]
         return (counts[0][part] - n * share) / math.sqrt(n * share * (1 - share) or 1)
 
-    beginnings: list[bytes] = []
-    ranked = sorted(frequent,
-                    key=lambda part: (-deviation(part), -len(part), part))
-    for part in ranked:
-        if deviation(part) < MIN_DEVIATION or len(beginnings) == MAX_BEGINNINGS:
-            break
-        if not any(part.startswith(other) or other.startswith(part) for other in beginnings):
-            beginnings.append(part)
-    marked = [part[:-1] for part in ranked if part.endswith(b" ") and part.startswith(tuple(beginnings))][:MAX_MARKED]
     common = [part[:-1] for part, _ in sorted(counts[1].items(), key=lambda item: (-item[1], item[0]))
               if part.endswith(b" ") and deviation(part) < 3]
     tail = b" " + b" ".join(common[:TAIL_WORDS]) + b" "
     shared = b" " + b" ".join(reversed(common[TAIL_WORDS:SHARED_WORDS]))
-    added = b" " + b" ".join(reversed(marked))
-    filler = (b" " + b" ".join(common[SHARED_WORDS:])).ljust(len(added))[:len(added)]
-    return Dictionaries(shared + filler + tail, shared + added + tail, tail)
+    further = b" " + b" ".join(common[SHARED_WORDS:])
+    ranked = sorted(frequent, key=lambda part: (-deviation(part), -len(part), part))
+    beginnings: dict[bytes, float] = {}  # none starts with another
+    started: set[bytes] = set()
+    for part in ranked:
+        if deviation(part) < min(deviations):
+            break
+        if part not in started and beginnings.keys().isdisjoint(_starts_of(part)):
+            beginnings[part] = deviation(part)
+            started.update(_starts_of(part))
+    pairs = []
+    for limit in deviations:
+        chosen = frozenset(part for part, found in beginnings.items() if found >= limit)
+        marked = [part[:-1] for part in ranked if part.endswith(b" ") and not chosen.isdisjoint(_starts_of(part))]
+        added = b" " + b" ".join(reversed(marked))
+        filler = further.ljust(len(added))[:len(added)]
+        pairs.append(Dictionaries(shared + filler + tail, shared + added + tail, tail, chosen))
+    return pairs
 
 
 @dataclass
 class ToxicityModel:
     dictionaries: Dictionaries
-    threshold: float = 0.5
-    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (0.0,) * (2 * len(THRESHOLDS) + 3)
 
-    def features(self, savings: np.ndarray) -> np.ndarray:
-        """A constant, how many words pass the threshold, and their share."""
-        passed = int((savings >= self.threshold).sum())
-        return np.array([1.0, math.log1p(passed), passed / math.sqrt(max(1, len(savings)))])
+    @staticmethod
+    def features(kinds: np.ndarray) -> np.ndarray:
+        """A constant, then how many words reach each threshold and how many
+        begin like toxic ones, as logarithms and against the text's length."""
+        counts = np.bincount(kinds, minlength=2 * len(THRESHOLDS) + 2).reshape(-1, 2)
+        found = np.append(counts.sum(axis=1)[::-1].cumsum()[-2::-1], counts[:, 1].sum())
+        return np.concatenate([[1.0], np.log1p(found), found / math.sqrt(max(1, len(kinds)))])
 
-    def probability(self, savings: np.ndarray) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.features(savings) @ np.array(self.weights), -30, 30))))
+    def probability(self, kinds: np.ndarray) -> float:
+        return float(1 / (1 + np.exp(-np.clip(self.features(kinds) @ np.array(self.weights), -30, 30))))
 
 
 def _logistic(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     """Ridge-regularised logistic regression by Newton's method, and its loss."""
-    weights, ridge = np.zeros(rows.shape[1]), np.diag([1e-3, 1.0, 1.0])
+    weights, ridge = np.zeros(rows.shape[1]), np.diag([1e-3] + [1.0] * (rows.shape[1] - 1))
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + ridge, rows.T @ (labels - p) - ridge @ weights)
@@ -124,24 +154,21 @@ def _logistic(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def train_model(examples: list[tuple[str | None, int]]) -> ToxicityModel:
-    """Fit on (text, 0 or 1): two thirds make the dictionaries, one third the
-    threshold and the probabilities."""
+    """Fit on (text, 0 or 1): two thirds make the dictionaries, one third
+    chooses among them and sets the probabilities."""
     shared: dict[bytes, bytes] = {}  # equal words are held once
     split = [([shared.setdefault(word, word) for word in letter_words(text)], label) for text, label in examples]
     fitted = [row for at, row in enumerate(split) if at % 3]
-    dictionaries = train_dictionaries([words for words, label in fitted if label],
-                                      [words for words, label in fitted if not label])
+    pairs = train_dictionaries([words for words, label in fitted if label],
+                               [words for words, label in fitted if not label])
     held = split[::3]
-    known: dict[bytes, float] = {}
-    savings = [np.array([known.get(word) if word in known else known.setdefault(word, dictionaries.saving(word))
-                         for word in words]) for words, _ in held]
     labels = np.array([label for _, label in held], float)
-    best = (math.inf, ToxicityModel(dictionaries))
-    for threshold in THRESHOLDS if len(held) else ():
-        model = ToxicityModel(dictionaries, threshold)
-        weights, loss = _logistic(np.array([model.features(found) for found in savings]), labels)
-        model.weights = tuple(weights)
-        best = min(best, (loss, model), key=lambda item: item[0])
+    best = (math.inf, ToxicityModel(pairs[-1]))
+    for dictionaries in pairs if held else ():
+        known = {word: dictionaries.kind(word) for word in set().union(*(words for words, _ in held))}
+        rows = [ToxicityModel.features(np.array([known[word] for word in words], int)) for words, _ in held]
+        weights, loss = _logistic(np.array(rows), labels)
+        best = min(best, (loss, ToxicityModel(dictionaries, tuple(weights))), key=lambda item: item[0])
     return best[1]
 
 
@@ -161,13 +188,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, savings = shared.value, Recent(300_000)
+        model, kinds = shared.value, Recent(300_000)
         for batch in small_batches(batches):
             split = [letter_words(text) for text in batch.column(1).to_pylist()]
-            new = savings.missing(set().union(*split))
-            savings.known.update(zip(new, map(model.dictionaries.saving, new)))
-            found = savings.known.__getitem__
-            scores = [model.probability(np.fromiter(map(found, words), float, len(words))) for words in split]
+            new = kinds.missing(set().union(*split))
+            kinds.known.update(zip(new, map(model.dictionaries.kind, new)))
+            found = kinds.known.__getitem__
+            scores = [model.probability(np.fromiter(map(found, words), int, len(words))) for words in split]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
