@@ -52,6 +52,8 @@ MIN_ROWS, MAX_DEPTH = 2, 6
 
 # Elements whose content is never shown as text.
 HIDDEN = frozenset("script style noscript template iframe object svg math head title select textarea button".split())
+# Those whose content is plain characters up to the end tag, or the page's end.
+RAW_TEXT = frozenset("script style noscript iframe title textarea".split())
 # Elements that frame a page's main text.
 FRAMES = frozenset("nav header footer aside form menu dialog".split())
 ARTICLES = frozenset("article main".split())
@@ -127,9 +129,23 @@ class _Page:
                 return
 
 
+def _element_ends(html: str, tag: str) -> dict[int, int]:
+    """Where each closed element ``tag`` ends, by the end of its start tag."""
+    ends, opened = {}, []
+    pattern = rf"""<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\b|\Z)|<(/?){tag}(?![\w:-])(?:"[^"]*"|'[^']*'|[^'">])*>"""
+    for found in re.finditer(pattern, html, re.I | re.S):
+        if found[2]:
+            if opened:
+                ends[opened.pop()] = found.end()
+        elif found[2] is not None and not found[0].endswith("/>"):
+            opened.append(found.end())
+    return ends
+
+
 def text_blocks(html: str | None) -> list[Block]:
     """The page's shown text as flat blocks, in order."""
     html, page, at = html or "", _Page(), 0
+    ends: dict[str, dict[int, int]] = {}
     while found := _MARKUP.search(html, at):
         if found.start() > at:
             page.add_text(html[at:found.start()])
@@ -143,8 +159,13 @@ def text_blocks(html: str | None) -> list[Block]:
         if found[1]:
             page.end(tag)
         elif tag in HIDDEN and not found[3].endswith("/"):
-            closing = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
-            at = closing.end() if closing else at if tag == "head" else len(html)
+            if tag in RAW_TEXT:
+                closing = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+                at = closing.end() if closing else len(html)
+            else:  # what follows an element that is never closed is shown
+                if tag not in ends:
+                    ends[tag] = _element_ends(html, tag)
+                at = ends[tag].get(at, at)
         else:
             page.start(tag, found[3])
     page.add_text(html[at:])
