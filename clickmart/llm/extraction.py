@@ -32,9 +32,10 @@ LABELLED_BLOCKS = """
     55 0.00  40 0.00  60 0.00 0 0 1      90 0.02  70 0.00  30 0.00 0 0 1      35 0.00   6 0.00  48 0.00 0 0 1
     24 0.00  50 0.00   7 0.20 0 0 1      16 0.00  60 0.00  55 0.00 0 0 1      11 0.00  44 0.00  62 0.00 0 0 1
      6 1.00   0 0.00   5 1.00 0 0 0       1 1.00   1 1.00   1 1.00 0 0 0       3 1.00   2 1.00  40 0.00 0 0 0
-    12 0.80  60 0.00   3 1.00 0 0 0      22 0.90  10 1.00  14 1.00 0 0 0       4 0.00   2 1.00   5 0.50 0 0 0
-     6 0.00   8 0.00   0 0.00 0 0 0       8 0.20   3 0.60   2 1.00 0 0 0       5 0.00   6 0.00   4 0.00 0 0 0
-     8 0.95  20 0.00   9 1.00 1 0 0      14 1.00  11 0.90  12 1.00 1 0 0       5 1.00  40 0.00   6 1.00 1 0 0
+    12 0.80  60 0.00   3 1.00 0 0 0      22 0.90  10 1.00  14 1.00 0 0 0       4 0.00   2 1.00   5 0.50 0 0 1
+     6 0.00   8 0.00   0 0.00 0 0 1       8 0.20   3 0.60   2 1.00 0 0 1       5 0.00   6 0.00   4 0.00 0 0 1
+     8 0.95  20 0.00   9 1.00 1 0 1      14 1.00  11 0.90  12 1.00 1 0 1       5 1.00  40 0.00   6 1.00 1 0 1
+     7 1.00   0 0.00  60 0.00 1 0 1       6 1.00   2 1.00  45 0.00 1 0 1       3 1.00   4 1.00   0 0.00 1 0 1
      6 0.00   1 1.00   8 0.00 0 1 0      40 0.00   6 0.00   5 0.00 0 1 0      70 0.00  30 0.00  20 0.00 0 1 0
      1 1.00   1 1.00   1 1.00 0 1 0      10 0.10  60 0.00   0 0.00 0 1 0      25 0.00  80 0.00  30 0.00 1 1 0
     50 0.00  45 0.00  44 0.00 1 1 0       4 0.50  90 0.00   3 0.00 1 1 0      12 0.00  15 0.00  18 0.00 1 1 0
@@ -46,7 +47,8 @@ LABELLED_BLOCKS = """
      3 0.00   0 0.00  20 0.10 0 0 1       5 0.00  18 0.00  30 0.05 0 0 1       4 0.00   2 1.00  26 0.00 0 0 1
     14 0.00   5 0.00   6 0.00 0 0 1      28 0.20  35 0.10   4 0.00 0 0 1      13 0.07  16 0.00  19 0.00 0 0 1
      2 1.00  30 0.00  45 0.00 0 0 0       5 0.80  25 0.00  60 0.00 0 0 0      16 0.95  35 0.00  50 0.00 0 0 0
-     3 0.00  25 0.00   4 0.00 0 0 0       4 0.00   3 0.00   2 0.00 0 0 0       2 0.00  40 0.00   3 0.50 0 0 0
+     3 0.00  25 0.00   4 0.00 0 0 1       4 0.00   3 0.00   2 0.00 0 0 1       2 0.00  40 0.00   3 0.50 0 0 1
+     9 0.00  60 0.00   0 0.00 0 0 1       4 0.00  35 0.00   5 1.00 0 0 1      11 0.00  50 0.00   3 0.00 0 0 1
 """
 MIN_ROWS, MAX_DEPTH = 2, 6
 
