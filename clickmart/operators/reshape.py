@@ -35,6 +35,11 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote_text(text: str) -> str:
+    """A text quoted for a SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def widen(cells: DataFrame, key: str, label: str, value: str, labels: list[str]) -> DataFrame:
     """Turn long (key, label, value) cells into one column per label, in the
     given order, with 0 for missing cells.

@@ -10,6 +10,8 @@ side's columns, which keeps "no data" apart from "zero".
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from clickmart.functions.labels import age_bucket, normalize_label
 from clickmart.functions.urls import url_domain
 from clickmart.operators.partitioning import BROADCAST_ROW_LIMIT, checked_broadcast
 from clickmart.operators.reshape import flatten_visits, quote_name, widen
-from clickmart.session import checkpointed
-from clickmart.sources.tables import read_table
+from clickmart.session import checkpointed, run_folder
+from clickmart.sources.configured import CatalogTable, Source
+from clickmart.sources.tables import read_table, table_path
 
 
 def client_age_buckets(clients: DataFrame) -> DataFrame:
@@ -92,6 +95,36 @@ def client_mart_job(clients: DataFrame, shop_visits: DataFrame, weblogs: DataFra
     write_mart_jdbc(client_mart(clients, shop_visits, weblogs, domain_cats), url, table, options)
 
 
+def source_report(name: str, rows: DataFrame, clients: DataFrame | None) -> DataFrame:
+    """One row on what a source can contribute: its rows, those without a user
+    and those of a user who is no client.  Without ``clients`` both are NULL.
+    Rows are counted per user before they meet the clients, so a hot user is
+    one row there."""
+    if clients is None:
+        return rows.agg(F.lit(name).alias("source"), F.count(F.lit(1)).alias("rows"),
+                        F.lit(None).cast("bigint").alias("without_uid"), F.lit(None).cast("bigint").alias("unknown_client"))
+    per_user = rows.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+    known = clients.select("uid").distinct().withColumn("_known", F.lit(True))
+
+    def total(which) -> F.Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+    return per_user.join(known, "uid", "left").agg(
+        F.lit(name).alias("source"), total(F.lit(True)).alias("rows"), total(F.col("uid").isNull()).alias("without_uid"),
+        total(F.col("uid").isNotNull() & F.col("_known").isNull()).alias("unknown_client"))
+
+
+def load_client_mart(spark: SparkSession, sources: dict[str, Source], target: CatalogTable) -> DataFrame:
+    """Read clients, shop visits, web logs and categories from wherever
+    ``sources`` says, replace the rows of ``target`` with the mart, and report
+    on all five tables.  The mart's line is read back from the stored table."""
+    tables = {name: source.read(spark) for name, source in sources.items()}
+    clients = tables["client_profiles"]
+    target.replace_rows(client_mart(clients, tables["shop_visits"], tables["weblogs"], tables["domain_cats"]))
+    tables["client_mart"] = target.read(spark)
+    reports = [source_report(name, rows, None if name == "domain_cats" else clients) for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _weblogs(spark, root):
     return read_table(spark, root, "weblogs", ["uid", "visits"])
 
@@ -122,6 +155,14 @@ def client_mart_from_tables(spark: SparkSession, root: str) -> DataFrame:
                        _weblogs(spark, root), _cats(spark, root))
 
 
+def load_client_mart_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The job over the Parquet tables, into a table of its own."""
+    folder = run_folder(spark, "client_mart")
+    sources = {name: Source("parquet", table_path(root, name))
+               for name in ("client_profiles", "shop_visits", "weblogs", "domain_cats")}
+    return load_client_mart(spark, sources, CatalogTable(folder.rsplit("/", 1)[1].replace("-", "_"), folder))
+
+
 # DuckDB statements over ``client_profiles`` and ``weblogs`` views.
 CLIENT_AGE_BUCKETS_SQL = """
 SELECT uid, gender,
@@ -157,3 +198,16 @@ FROM ({_mart_visits_sql()}) v
 WHERE domain NOT IN (SELECT domain FROM domain_cats)
 GROUP BY domain
 """
+
+
+def _load_client_mart_sql() -> str:
+    counts = " UNION ALL ".join(f"""
+SELECT '{name}' AS source, count(*) AS rows, count(*) - count(uid) AS without_uid,
+       count_if(uid IS NOT NULL AND uid NOT IN (SELECT uid FROM client_profiles)) AS unknown_client
+FROM {table}""" for name, table in (("client_profiles", "client_profiles"), ("shop_visits", "shop_visits"),
+                                    ("weblogs", "weblogs"), ("client_mart", "client_profiles")))
+    return f"{counts} UNION ALL SELECT 'domain_cats', count(*), NULL, NULL FROM domain_cats"
+
+
+# DuckDB statement of the report; the mart has one row per client.
+LOAD_CLIENT_MART_SQL = _load_client_mart_sql()

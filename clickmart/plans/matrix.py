@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators.reshape import quote_name, unpivot_matrix, widen
+from clickmart.operators.reshape import quote_name, quote_text, unpivot_matrix, widen
 from clickmart.plans.routing import KINDS, route_events
 from clickmart.session import checkpointed
 from clickmart.sources import snapshots
@@ -77,16 +77,19 @@ def update_user_item_matrix(previous: DataFrame, version: str, routed: DataFrame
     """The updated wide matrix: the snapshot's users (all-zero ones too) and
     labels, plus new users and labels, with the new counts added.
 
-    Only the new counts are widened.  Their rows are put under the snapshot's
-    and each column is summed per user, in one shuffle on ``uid``."""
-    new_counts = checkpointed(user_item_counts(new_events(routed, version)).withColumnRenamed("events", "count"))
-    new_labels = label_list(new_counts)
-    labels = sorted({c for c in previous.columns if c != "uid"} | set(new_labels))
-    rows = previous.unionByName(widen_matrix(new_counts, new_labels), allowMissingColumns=True)
-    if not labels:
-        return rows.distinct()
-    return rows.groupBy("uid").agg(*[
-        F.coalesce(F.sum(F.col(quote_name(name))), F.lit(0)).cast("bigint").alias(name) for name in labels])
+    The snapshot holds one row per user.  The new counts are joined to it as
+    one map per user, so columns without new events pass through.  The columns
+    are SQL text, which is far quicker to build than as many column objects."""
+    new_counts = checkpointed(user_item_counts(new_events(routed, version)))
+    new_labels = set(label_list(new_counts))
+    old_labels = {c for c in previous.columns if c != "uid"}
+    added = new_counts.groupBy("uid").agg(F.map_from_entries(F.collect_list(F.struct("label", "events"))).alias("_new"))
+
+    def column(name: str) -> str:
+        parts = [f"coalesce({quote_name(name)}, 0L)"] if name in old_labels else []
+        parts += [f"coalesce(_new[{quote_text(name)}], 0L)"] if name in new_labels else []
+        return f"{' + '.join(parts)} AS {quote_name(name)}"
+    return previous.join(added, "uid", "full_outer").selectExpr("uid", *map(column, sorted(old_labels | new_labels)))
 
 
 def latest_day(routed: DataFrame):

@@ -90,10 +90,11 @@ def quarantine_reason(event_time: F.Column) -> F.Column:
     else NULL."""
     value = F.col("value")
     text = value_text(value)
-    return (F.when(value.isNull(), "null_value")
+    return (F.when(event_time.isNotNull(), None)
+            .when(value.isNull(), "null_value")
             .when(F.length(value) == 0, "empty_value")
             .when(~is_json_object(text), "bad_json")
-            .when(event_time.isNull(), "no_timestamp"))
+            .otherwise("no_timestamp"))
 
 
 def quarantine_bad_messages(records: DataFrame) -> DataFrame:
@@ -106,6 +107,14 @@ def quarantine_bad_messages(records: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def quarantine_report(records: DataFrame) -> DataFrame:
+    """Quarantined records per UTC day of arrival and reason; these records
+    have no event time to go by."""
+    parsed = with_event_fields(records.withColumnRenamed("timestamp", "arrival"), ["arrival", "value"])
+    return (parsed.select(date_key(F.unix_millis("arrival")).alias("day"), quarantine_reason(F.col("timestamp")).alias("reason"))
+            .where(F.col("reason").isNotNull()).groupBy("day", "reason").agg(F.count(F.lit(1)).alias("messages")))
+
+
 def event_date_keys(records: DataFrame) -> DataFrame:
     """Each parsable event with a time: its instant and UTC day key."""
     events = parse_messages(records).where(F.col("timestamp").isNotNull())
@@ -202,3 +211,12 @@ SELECT item_id, 'view_' || lower(translate(item_id, '- ', '__')) AS view_label,
        'buy_' || lower(translate(item_id, '- ', '__')) AS buy_label
 FROM (SELECT DISTINCT item_id FROM ({PARSED_EVENTS_SQL}) e WHERE item_id IS NOT NULL) i
 """
+
+ROUTING_QUARANTINE_REPORT_SQL = f"""
+SELECT strftime(e.arrival, '%Y%m%d') AS day,
+       CASE WHEN m.value IS NULL THEN 'null_value' WHEN octet_length(m.value) = 0 THEN 'empty_value'
+            WHEN try(json_type(decode(m.value))) IS DISTINCT FROM 'OBJECT' THEN 'bad_json' ELSE 'no_timestamp' END AS reason,
+       count(*) AS messages
+FROM ({PARSED_EVENTS_SQL}) e JOIN shop_messages m USING ("partition", "offset")
+WHERE e."timestamp" IS NULL GROUP BY ALL
+"""

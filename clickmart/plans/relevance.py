@@ -130,6 +130,28 @@ def domain_relevance(logs: DataFrame, segment: DataFrame, k: int = DEFAULT_TOP)
     return top_k(domain_relevance_all(logs, segment), k).select("domain", "relevance", "rank")
 
 
+def segment_lookalikes(logs: DataFrame, segment: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Users outside the segment, scored by how relevant their visited domains
+    are to it: the mean relevance over their clean lines, NULL when no line
+    belongs to the segment.
+
+    Lines are counted per (uid, domain) once; the domains' relevance and the
+    users' scores both come from these counts.  Popular domains are hot keys,
+    so their relevance is broadcast under the checked limit and joined by a
+    shuffle beyond it."""
+    per_user = clean_domains(logs).groupBy("uid", "domain").agg(F.count(F.lit(1)).alias("lines"))
+    counts = checkpointed(flag_segment(per_user, segment_flags(segment)))
+    inside = F.sum(F.when(F.col("in_segment"), F.col("lines")).otherwise(F.lit(0)))
+    domains = counts.groupBy("domain").agg(inside.alias("a"), F.sum("lines").alias("n"))
+    total = counts.agg(inside).scalar()
+    scored = checkpointed(domains.select("domain", relevance_score(F.col("a"), F.col("n"), total).alias("relevance")))
+    small = checked_broadcast(scored, broadcast_rows)
+    outside = counts.where(~F.col("in_segment")).join(small if small is not None else scored, "domain")
+    return (outside.groupBy("uid").agg(F.sum("lines").alias("lines"),
+                                       F.sum(F.col("lines") * F.col("relevance")).alias("relevance"))
+            .select("uid", "lines", (F.col("relevance") / F.col("lines")).alias("score")))
+
+
 def approx_top_domains(logs: DataFrame, share: float = 0.01, slack: float = 0.001,
                        tracked: int = 16384) -> DataFrame:
     """Heavily visited domains in one pass with bounded memory.
@@ -213,6 +235,10 @@ def approx_top_domains_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return approx_top_domains(_logs(spark, root))
 
 
+def segment_lookalikes_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return segment_lookalikes(_logs(spark, root), _segment(spark, root))
+
+
 # DuckDB statements over ``url_logs`` and ``segment_lists`` views.
 CLEAN_URL_LOGS_SQL = """
 SELECT uid, ts, url FROM url_logs
@@ -287,3 +313,15 @@ SELECT domain, relevance, rank FROM (
   FROM ({DOMAIN_RELEVANCE_ALL_SQL}) r) ranked
 WHERE rank <= 200
 """
+
+SEGMENT_LOOKALIKES_SQL = f"""
+WITH members AS (
+  SELECT DISTINCT uid FROM (SELECT unnest(autousers) AS uid FROM segment_lists) s WHERE uid IS NOT NULL),
+lines AS (
+  SELECT uid, {url_domain_sql('url')} AS domain FROM url_logs
+  WHERE uid IS NOT NULL AND url IS NOT NULL AND uid <> '-' AND url <> '-')
+SELECT uid, count(*) AS lines, avg(relevance) AS score
+FROM lines JOIN ({DOMAIN_RELEVANCE_ALL_SQL}) r USING (domain)
+WHERE uid NOT IN (SELECT uid FROM members)
+GROUP BY uid
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.times import date_key
 from clickmart.plans.messages import parse_messages
 from clickmart.schemas import EVENT_FIELDS
-from clickmart.session import checkpointed
+from clickmart.session import checkpointed, run_folder
 from clickmart.sources import files, fs
 from clickmart.sources.tables import read_table
 
@@ -61,20 +61,28 @@ def route_events_job(spark: SparkSession, records: DataFrame, output_prefix: str
     """Route a bounded read of the topic (see ``sources.kafka``) into the
     output folders and return the routed rows.  Messages that cannot yield
     an event are written as JSON lines to ``quarantine/`` beside them, with
-    the reason, so the run can report them.
+    the reason, and counted per arrival day and reason in
+    ``quarantine_report/``.
 
     The topic is read once, into the checkpoint folder: all outputs cover the
     same messages even while new ones arrive."""
-    from clickmart.plans.messages import quarantine_bad_messages
-    records = checkpointed(records.select("partition", "offset", "value"))
+    from clickmart.plans.messages import quarantine_bad_messages, quarantine_report
+    records = checkpointed(records.select("partition", "offset", "value", "timestamp"))
     routed = route_events(records)
     write_routed(spark, routed, output_prefix, resume)
     bad = f"{output_prefix.rstrip('/')}/quarantine"
     if quarantine and not (resume and fs.exists(spark, f"{bad}/_SUCCESS")):
         quarantine_bad_messages(records).write.mode("append" if resume else "errorifexists").json(bad)
+    report = f"{output_prefix.rstrip('/')}/quarantine_report"
+    if quarantine and not (resume and fs.exists(spark, f"{report}/_SUCCESS")):
+        quarantine_report(records).write.mode("append" if resume else "errorifexists").json(report)
     return routed
 
 
+def read_quarantine_report(spark: SparkSession, output_prefix: str) -> DataFrame:
+    return spark.read.schema("day STRING, reason STRING, messages BIGINT").json(f"{output_prefix.rstrip('/')}/quarantine_report")
+
+
 def read_routed_events(spark: SparkSession, output_prefix: str, kind: str = "view") -> DataFrame:
     """Read back one kind's folder with ``p_date`` from the folder names."""
     return files.read_partitioned_events(spark, f"{output_prefix.rstrip('/')}/{kind}").select(*ROUTED_COLUMNS)
@@ -116,12 +124,18 @@ def latest_event_date_from_tables(spark: SparkSession, root: str, after: str | N
 def read_routed_events_from_tables(spark: SparkSession, root: str, kind: str = "view") -> DataFrame:
     """Route the topic table into a fresh folder under the checkpoint root
     and read one kind back from its day partitions."""
-    from clickmart.session import checkpointed, run_folder
     prefix = run_folder(spark, "routed")
     write_routed(spark, _routed(spark, root), prefix)
     return read_routed_events(spark, prefix, kind)
 
 
+def routing_quarantine_report_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Run the routing job on the topic table and read its report back."""
+    prefix = run_folder(spark, "routed")
+    route_events_job(spark, read_table(spark, root, "shop_messages"), prefix)
+    return read_quarantine_report(spark, prefix)
+
+
 def _routed_sql() -> str:
     from clickmart.plans.messages import PARSED_EVENTS_SQL
     return f"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart.sources import fs
 
@@ -42,6 +43,12 @@ def read_latest_snapshot(spark: SparkSession, folder: str) -> tuple[str, DataFra
     return version, read_snapshot(spark, folder, version)
 
 
+def latest_snapshot_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the newest complete version and its number of users."""
+    version, matrix = read_latest_snapshot(spark, folder)
+    return matrix.agg(F.lit(version).alias("version"), F.count(F.lit(1)).alias("users"))
+
+
 def write_snapshot(df: DataFrame, folder: str, version: str) -> str:
     """Write (or replace) version ``version`` only; other versions stay."""
     path = f"{folder.rstrip('/')}/{version}"

@@ -122,3 +122,25 @@ def test_inferred_schema_of_odd_values(spark):
     assert (rows[0].event_type, rows[0].extra, rows[1].extra, rows[2]["size"]) == ("buy", "1", "x", 2.0)
     nothing = messages.parse_messages_inferred(spark, df.where("offset > 2"))
     assert nothing.columns == ["partition", "offset", *FIELDS] and nothing.count() == 0
+
+
+def test_only_whole_objects_are_events(spark):
+    values = ['{"uid":"a","uid":"b","timestamp":1}', '{"uid":"a"} {}', '{"uid":"a"},{}', '{"uid":"a"', "{'uid':'a'}", '[{"uid":"a"}]',
+              '{"uid":"a","x":NaN}', '{"uid":"a","timestamp":"5"}', '{"uid":"a","x":{"y":[}}', "null", " "]
+    df = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)], "partition int, offset bigint, value binary")
+    assert [r.uid for r in messages.parse_messages(df).orderBy("offset").collect()] == ["b"] + 6 * [None] + ["a"] + 3 * [None]
+    reasons = {r.offset: r.reason for r in messages.quarantine_bad_messages(df).collect()}
+    assert reasons == {i: "no_timestamp" if i == 7 else "bad_json" for i in range(1, len(values))}
+
+
+def test_one_parse_per_message(spark, sf0001):
+    plan = messages.parse_shop_messages_from_tables(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_inferred_json_files_hold_every_field(spark, tmp_path):
+    from clickmart.sources.files import read_json_inferred
+    (tmp_path / "a.json").write_text('{"a":1}\n{"a":2.5,"b":"x"}\n')
+    (tmp_path / "b.json").write_text('{"c":[1]}\n')
+    rows = read_json_inferred(spark, str(tmp_path))
+    assert rows.dtypes == [("a", "double"), ("b", "string"), ("c", "array<bigint>")] and rows.count() == 3
