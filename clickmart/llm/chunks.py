@@ -26,18 +26,15 @@ class Recent:
         self._old: dict = {}
         self.known: dict = {}
 
-    def missing(self, keys: set) -> list:
+    def missing(self, keys: set) -> set:
         """The keys that are not remembered; all others are now in ``known``."""
         if len(self.known) > self._limit:
             self._old, self.known = self.known, {}
-        known, old, missing = self.known, self._old, []
-        for key in keys:
-            if key not in known:
-                if key in old:
-                    known[key] = old[key]
-                else:
-                    missing.append(key)
-        return missing
+        missing = keys.difference(self.known)
+        new = missing.difference(self._old)
+        again = missing.difference(new)
+        self.known.update(zip(again, map(self._old.__getitem__, again)))
+        return new
 
 
 class ChunkEncoder:
@@ -49,8 +46,9 @@ class ChunkEncoder:
 
     def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 400_000):
         self._encode_many = encode_many
-        self._pieces = Recent(limit)
-        self._chunks = Recent(limit // 2)
+        self._memory = Recent(limit)
+        # White space is cut by what surrounds it, so it is no chunk by itself.
+        self._gaps = Recent(limit // 8)
 
     def encode(self, texts: list[str | None], batch_chars: int = 1 << 20) -> Iterator[bytes]:
         """The ids of every text as bytes, in order; None encodes as empty."""
@@ -65,21 +63,32 @@ class ChunkEncoder:
 
     def _encode_batch(self, texts: list[str]) -> list[bytes]:
         split = [text.replace(" ", "\0 ").split("\0") for text in texts]
-        new = self._chunks.missing(set().union(*split))
-        pieces = [PIECES.findall(chunk) if _stands_alone(chunk) else None for chunk in new]
-        ids = self._ids_of(pieces)
-        self._chunks.known.update(zip(new, ids))
-        out = [list(map(self._chunks.known.__getitem__, chunks)) for chunks in split]
+        self._learn(set().union(*split))
+        out = [list(map(self._memory.known.get, chunks)) for chunks in split]
         odd = [at for at, (text, found) in enumerate(zip(texts, out)) if None in found or "\0" in text]
-        for at, whole in zip(odd, self._ids_of([PIECES.findall(texts[at]) for at in odd])):
-            out[at] = [whole]
+        if odd:
+            whole = [PIECES.findall(texts[at]) for at in odd]
+            pieces = set().union(*whole)
+            gaps = set(filter(str.isspace, pieces))
+            self._learn(pieces - gaps)
+            new = list(self._gaps.missing(gaps))
+            self._gaps.known.update(zip(new, self._encode_many(new)))
+            for at, found in zip(odd, whole):
+                out[at] = [(self._gaps if piece.isspace() else self._memory).known[piece] for piece in found]
         return [b"".join(found) for found in out]
 
-    def _ids_of(self, split: list[list[str] | None]) -> list[bytes | None]:
-        new = self._pieces.missing(set().union(*filter(None, split)))
-        self._pieces.known.update(zip(new, self._encode_many(new)))
-        found = self._pieces.known.__getitem__
-        return [None if pieces is None else b"".join(map(found, pieces)) for pieces in split]
+    def _learn(self, chunks: set[str]) -> None:
+        """Remember the ids of all chunks but those that white space touches.
+        A chunk of letters alone is a piece; others are put together from the
+        ids of their pieces."""
+        new = self._memory.missing(chunks)
+        words = {chunk for chunk in new if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha())}
+        mixed = {chunk: PIECES.findall(chunk) for chunk in new - words if _stands_alone(chunk)}
+        pieces = set().union(*mixed.values())
+        pieces = list(words | (pieces.difference(self._memory.known)))
+        known = self._memory.known
+        known.update(zip(pieces, self._encode_many(pieces)))
+        known.update({chunk: b"".join(map(known.__getitem__, found)) for chunk, found in mixed.items()})
 
 
 def _stands_alone(chunk: str) -> bool:

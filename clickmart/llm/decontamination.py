@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm.tables import corpus_table
+from clickmart.llm.tables import corpus_table, stored
 from clickmart.llm.words import letter_words, small_batches
 
 WINDOW = 10
@@ -207,6 +207,11 @@ def contamination_report_from_tables(spark: SparkSession, root: str) -> DataFram
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
+    """The documents that hold no benchmark passage, with all their columns.
+
+    NULL and empty texts stay; rows that share an id go together, and an empty
+    benchmark removes nothing.  The ids to drop are stored first, so that Spark
+    plans by their size."""
     affected = find_passages(documents, benchmark).where(F.size("spans") > 0).select(F.col("doc_id").alias("_affected"))
+    affected = stored(affected, "affected")
     return documents.join(affected, documents["doc_id"] == affected["_affected"], "left_anti")

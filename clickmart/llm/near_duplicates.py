@@ -256,6 +256,10 @@ def near_duplicates_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one of each group of near-duplicates, all columns."""
-    dropped = near_duplicates(documents).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
+    """``documents`` with one of each group of near-duplicates, all columns.
+
+    NULL and empty texts and rows without an id stay; rows that share an id go
+    together.  The ids to drop are stored first, so that Spark plans by their
+    size."""
+    dropped = stored(near_duplicates(documents).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")), "dropped")
     return documents.join(dropped, documents["doc_id"] == dropped["_dropped"], "left_anti")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator
 from functools import cache
 
@@ -39,6 +40,8 @@ class PrefixBpe:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        # The ends of all tokens, with the token's rank where the end is a token.
+        self._ends = {token[at:]: None for token in ranks for at in range(1, len(token))} | ranks
         self._fits: dict[tuple[int | None, int], bool] = {}
 
     def merge(self, data: bytes) -> list[int]:
@@ -68,10 +71,17 @@ class PrefixBpe:
 
     def last_token(self, data: bytes, end: int, last: list[int]) -> int:
         """The token that ends ``data[:end]``, given those of all shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
-            token = self.ranks.get(data[start:end])
-            if token is not None and self.fits(last[start - 1] if start else None, token):
-                return token
+        ends, fits, found, start = self._ends, self._fits, [], end - 1
+        while start >= 0 and (piece := data[start:end]) in ends:
+            found.append(ends[piece])
+            start -= 1
+        for token in reversed(found):
+            start += 1
+            if token is not None:
+                before = last[start - 1] if start else None
+                known = fits.get((before, token))
+                if known or known is None and self.fits(before, token):
+                    return token
         raise ValueError("the vocabulary lacks a byte")
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -90,8 +100,18 @@ class PrefixEncoding:
     def append(self, data: bytes) -> None:
         """Extend the string; what is stored for it so far stays valid."""
         start, self.data = len(self.data), self.data + data
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._bpe.last_token(self.data, end, self.last))
+        last_token, whole, last = self._bpe.last_token, self.data, self.last
+        for end in range(start + 1, len(whole) + 1):
+            last.append(last_token(whole, end, last))
+
+    def become(self, data: bytes) -> None:
+        """Hold ``data`` instead; what is stored for a common start stays."""
+        same, most = 0, min(len(data), len(self.data))
+        while same < most and data[same] == self.data[same]:
+            same += 1
+        del self.last[same:]
+        self.data = data[:same]
+        self.append(data[same:])
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Put ``data`` in place of ``[start:stop]``; returns how many prefixes
@@ -121,8 +141,20 @@ class PrefixEncoding:
 @cache
 def _encoder(ranks_file: bytes) -> ChunkEncoder:
     bpe = PrefixBpe(parse_ranks(ranks_file))
-    return ChunkEncoder(lambda pieces: [np.array(bpe.encode_piece(piece.encode()), "<u4").tobytes()
-                                        for piece in pieces])
+
+    held = PrefixEncoding(bpe)
+
+    def encode_many(pieces: list[str]) -> list[bytes]:
+        # In sorted order, most of a piece is encoded with the one before it.
+        coded = {}
+        for data in sorted({piece.encode() for piece in pieces}):
+            token = bpe.ranks.get(data)
+            if token is None:
+                held.become(data)
+            ids = held.ids() if token is None else [token]
+            coded[data] = struct.pack(f"<{len(ids)}I", *ids)
+        return [coded[piece.encode()] for piece in pieces]
+    return ChunkEncoder(encode_many)
 
 
 @cache

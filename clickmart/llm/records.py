@@ -37,6 +37,8 @@ MASK_DELTA = 0xA282EAD8
 HEADER = struct.Struct("<QI")
 FOOTER = struct.Struct("<I")
 FRAME_BYTES = HEADER.size + FOOTER.size
+# How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 INDEX_SCHEMA = ("doc_id long, shard int, file string, offset long, payload_bytes int, "
                 "id_bytes int, first_token long, n_tokens long")
 
@@ -133,9 +135,36 @@ def _remembered(model, dtype: np.dtype) -> ChunkEncoder:
     if key not in _ENCODERS:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
 
-        def encode_many(chunks: list[str]) -> list[bytes]:
-            return [np.array(found.ids, dtype).tobytes()
-                    for found in model.encode_batch_fast(chunks, add_special_tokens=False)]
+        letter = "H" if dtype.itemsize == 2 else "I"
+        # Marks ids of tokens that begin with a space.
+        vocabulary = model.get_vocab()
+        opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        opens[[at for token, at in vocabulary.items() if token.startswith(_SPACE)]] = True
+
+        def encode_each(pieces: list[str]) -> Iterator[bytes]:
+            for found in model.encode_batch_fast(pieces, add_special_tokens=False):
+                ids = found.ids
+                yield struct.pack(f"<{len(ids)}{letter}", *ids)
+
+        def encode_words(words: list[str], at_once: int = 200) -> Iterator[bytes]:
+            """Words after a space stay apart in one text, which saves most calls."""
+            texts = ["".join(words[start:start + at_once]) for start in range(0, len(words), at_once)]
+            for at, found in enumerate(model.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(found.ids, dtype)
+                starts = (np.flatnonzero(opens[ids]) * dtype.itemsize).tolist()
+                part = words[at * at_once:(at + 1) * at_once]
+                if len(starts) == len(part):
+                    data = ids.tobytes()
+                    yield from map(data.__getitem__, map(slice, starts, [*starts[1:], None]))
+                else:
+                    yield from encode_each(part)
+
+        def encode_many(pieces: list[str]) -> list[bytes]:
+            words = [piece for piece in pieces if piece[:1] == " " and piece[1:].isalpha()]
+            known = dict(zip(words, encode_words(words)))
+            others = [piece for piece in pieces if piece not in known]
+            known.update(zip(others, encode_each(others)))
+            return list(map(known.__getitem__, pieces))
 
         _ENCODERS.clear()
         _ENCODERS[key] = ChunkEncoder(encode_many)

@@ -25,6 +25,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.operators.reshape import quote_name
 from clickmart.session import checkpointed
 from clickmart.sources.tables import read_table
 
@@ -184,7 +185,10 @@ def secret_report_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``documents`` with every secret in ``text`` replaced by ``mark``."""
+    """``documents`` with every secret in ``text`` replaced by ``mark``.
+
+    All other columns stay as they are, whatever their names; NULL and empty
+    texts hold no secrets."""
     limits = thresholds(checkpointed(scan(documents.select("text")).select("candidates")))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
@@ -194,7 +198,8 @@ def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
             span["start"] >= done["at"], F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"]).alias("text"))
 
     cleaned = F.aggregate("secrets", start, step)
-    return secret_spans(scan(documents), limits).withColumn("_cleaned", cleaned).withColumn(
-        "text", F.when(F.size("secrets") == 0, F.col("text")).otherwise(
-            F.concat("_cleaned.text", F.substring(F.col("text"), F.col("_cleaned.at") + 1, F.length("text"))))
-    ).select(*documents.columns)
+    rows = documents.select("text", F.struct(*[documents[quote_name(name)] for name in documents.columns]).alias("_row"))
+    text = F.when(F.size("secrets") == 0, F.col("text")).otherwise(
+        F.concat("_cleaned.text", F.substring(F.col("text"), F.col("_cleaned.at") + 1, F.length("text"))))
+    return secret_spans(scan(rows), limits).withColumn("_cleaned", cleaned).withColumn("_text", text).select(
+        *[F.col("_text").alias("text") if name == "text" else F.col("_row")[name].alias(name) for name in documents.columns])

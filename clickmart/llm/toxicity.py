@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm.chunks import Recent
-from clickmart.llm.tables import corpus_table
+from clickmart.llm.tables import corpus_table, stored
 from clickmart.llm.words import letter_words, small_batches
 
 SHARED_WORDS, TAIL_WORDS, LEVEL = 200, 6, 6
@@ -220,7 +220,11 @@ def toxicity_scores_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those that are more likely toxic than not."""
+    """``documents`` without those that are more likely toxic than not.
+
+    NULL and empty texts are scored like any other; rows that share an id go
+    together, and an empty table stays empty.  The few ids to drop are stored
+    first, so that Spark plans by their size and need not move the texts."""
     model = fit_toxicity(documents, labels.where(~held_out()))
-    toxic = score_toxicity(documents, model).where("score >= 0.5").select(F.col("doc_id").alias("_toxic"))
+    toxic = stored(score_toxicity(documents, model).where("score >= 0.5").select(F.col("doc_id").alias("_toxic")), "toxic")
     return documents.join(toxic, documents["doc_id"] == toxic["_toxic"], "left_anti")
