@@ -53,10 +53,12 @@ def sales_metrics_stream(records: DataFrame, watermark: str | None = None) -> Da
 
 def _into(table: tables.StreamTable, checkpoint: str):
     """A ``foreachBatch`` function that stores batches under the checkpoint's name."""
-    writer = tables.writer_name(checkpoint)
+    names: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id, writer)
+        if not names:
+            names.append(tables.writer_name(batch.sparkSession, checkpoint))
+        table.write_batch(batch, batch_id, names[0])
     return write
 
 

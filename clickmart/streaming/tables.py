@@ -20,7 +20,7 @@ costs the base plus the batches since it.
 
 from __future__ import annotations
 
-import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,9 +113,13 @@ class StreamTable:
         merged.write.mode("overwrite").parquet(self._path(f"{_BASE}{upto:012d}"))
 
 
-def writer_name(checkpoint: str) -> str:
-    """A short name for the stream that keeps its progress in ``checkpoint``."""
-    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+def writer_name(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the started stream that keeps its progress in ``checkpoint``.
+
+    Spark makes up a new id for an empty folder, so a stream that begins anew at
+    an old path is another writer."""
+    metadata = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return json.loads(metadata)["id"].replace("-", "")
 
 
 def append_batches(folder: str):

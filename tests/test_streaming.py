@@ -1,6 +1,7 @@
 """Streams over a file-backed topic: restart on a checkpoint, routing and
 merged counts equal their batch forms."""
 
+import os
 import uuid
 
 import pytest
@@ -151,3 +152,19 @@ def test_ingest_from_a_new_checkpoint_keeps_every_message_once(spark, tmp_path,
     assert _ingested(spark, store.folder) == [(0, offset) for offset in range(8)]
     stored = store._parts(spark, None).count()
     assert stored == 8   # no message is stored twice
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_stream_that_begins_anew_at_the_same_path_loses_nothing(spark, tmp_path, compacted):
+    """The checkpoint was emptied: its batch ids start at 0 again."""
+    topic, checkpoint, folder = (str(tmp_path / name) for name in ("topic", "checkpoint", "table"))
+    table = jobs.ingest_table(folder)
+    for start in (0, 5):
+        spark.range(start, start + 5).selectExpr(
+            "CAST(NULL AS BINARY) AS key", "CAST('{}' AS BINARY) AS value", "'shop-events' AS topic", "0 AS partition",
+            "id AS offset", "timestamp_seconds(id) AS timestamp", "0 AS timestampType").coalesce(1).write.mode("append").parquet(topic)
+        run(jobs.start_ingest(read_topic_files_stream(spark, topic, 1), folder, checkpoint, DRAIN))
+        if compacted:
+            table.compact(spark, 0)
+        os.rename(checkpoint, f"{checkpoint}-{start}")
+    assert sorted(r.offset for r in table.read(spark).collect()) == list(range(10))
