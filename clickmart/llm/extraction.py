@@ -62,12 +62,17 @@ ARTICLES = frozenset("article main".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr del img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in the class, id or role of elements that hold no main text.
+# Whole names in the class, id or role of elements that hold no main text, with
+# what commonly stands before and after them.
 FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|masthead|footer|"
-    r"sidebar|aside|widget|related|recommend\w*|share|sharing|social|newsletter|subscribe|signup|login|cookies?|"
-    r"consent|notice|gdpr|popup|modal|comments?|replies|reply|disqus|search|pagination|pager|tags|complementary|"
-    r"contentinfo|navigation)(?:$|[\s_-])", re.I)
+    r"(?:^|\s)(?:(?:site|page|global|top|bottom|left|right|main|primary|secondary|post|article)[_-])?"
+    r"(?:ads?|advert|advertisement|banner|sponsored|promo|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|"
+    r"footer|sidebar|widget|related|recommended|share|sharing|social|newsletter|subscribe|signup|login|cookies?|"
+    r"consent|notice|gdpr|popup|modal|comments?|replies|disqus|search|pagination|pager|tags|complementary|contentinfo)"
+    r"(?:[_-](?:area|bar|block|box|buttons?|container|content|form|inner|items?|links?|list|notice|posts|section|slot|"
+    r"thread|unit|wrap|wrapper))?(?:$|\s)", re.I)
+# Elements that hold the main text whatever they are called.
+NEVER_FRAMES = frozenset("html body main article".split())
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
                      re.S)
@@ -85,12 +90,22 @@ class Block:
 class _Page:
     """Collects the text between block-level tags."""
 
-    def __init__(self):
+    def __init__(self, html: str):
+        self.html = html
+        self.ends: dict[str, dict[int, int]] = {}
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        # Open elements: tag, whether an article, whether a frame, where the start tag ends.
+        self.open: list[tuple[str, bool, bool, int]] = []
         self.parts: list[str] = []
         self.linked, self.links, self.articles, self.frames = 0, 0, 0, 0
 
+    def element_end(self, tag: str, at: int) -> int | None:
+        """Where the element ends whose start tag ends at ``at``; None if it is
+        never closed."""
+        if tag not in self.ends:
+            self.ends[tag] = _element_ends(self.html, tag)
+        return self.ends[tag].get(at)
+
     def end_block(self) -> None:
         text = " ".join(unescape("".join(self.parts)).split())
         if text:
@@ -103,21 +118,29 @@ class _Page:
         if self.links:
             self.linked += len(text.split())
 
-    def start(self, tag: str, attributes: str) -> None:
+    def leave_unclosed_frames(self) -> None:
+        """An article ends the frames before it that have no end tag."""
+        kept = [found for found in self.open if not found[2] or self.element_end(found[0], found[3]) is not None]
+        self.frames -= len(self.open) - len(kept)
+        self.open = kept
+
+    def start(self, tag: str, attributes: str, at: int) -> None:
         if tag == "a":
             self.links = 1
         if tag in INLINE and "=" not in attributes or tag in VOID or tag == "a":
             return
         named = " ".join(value.strip("\"'") for value in _NAMED.findall(attributes)) if "=" in attributes else ""
         frame, article = tag in FRAMES or bool(FRAME_NAMES.search(named)), tag in ARTICLES
-        if tag == "header" and self.articles and not named:
+        if tag in NEVER_FRAMES or tag == "header" and self.articles:
             frame = False  # an article's own header holds its headline
+        if article and self.frames:
+            self.leave_unclosed_frames()
         if frame or article:
             self.end_block()
-            self.open.append((tag, article, frame))
+            self.open.append((tag, article, frame, at))
             self.articles, self.frames = self.articles + article, self.frames + frame
-        elif any(other == tag for other, _, _ in self.open):
-            self.open.append((tag, False, False))
+        elif any(found[0] == tag for found in self.open):
+            self.open.append((tag, False, False, at))
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -125,7 +148,7 @@ class _Page:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 self.end_block()
-                for _, article, frame in self.open[at:]:
+                for _, article, frame, _ in self.open[at:]:
                     self.articles, self.frames = self.articles - article, self.frames - frame
                 del self.open[at:]
                 return
@@ -146,8 +169,8 @@ def _element_ends(html: str, tag: str) -> dict[int, int]:
 
 def text_blocks(html: str | None) -> list[Block]:
     """The page's shown text as flat blocks, in order."""
-    html, page, at = html or "", _Page(), 0
-    ends: dict[str, dict[int, int]] = {}
+    html, at = html or "", 0
+    page = _Page(html)
     while found := _MARKUP.search(html, at):
         if found.start() > at:
             page.add_text(html[at:found.start()])
@@ -165,11 +188,9 @@ def text_blocks(html: str | None) -> list[Block]:
                 closing = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
                 at = closing.end() if closing else len(html)
             else:  # what follows an element that is never closed is shown
-                if tag not in ends:
-                    ends[tag] = _element_ends(html, tag)
-                at = ends[tag].get(at, at)
+                at = page.element_end(tag, at) or at
         else:
-            page.start(tag, found[3])
+            page.start(tag, found[3], at)
     page.add_text(html[at:])
     page.end_block()
     return page.blocks
