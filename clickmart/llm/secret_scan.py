@@ -1,19 +1,20 @@
 """Secrets in texts: known forms, and strings that pass for random.
 
 Known forms are assignments to names like ``password``, cloud access keys and
-long hexadecimal strings.  All other long strings that mix digits, capitals and
-small letters go through a battery of tests, each with the alphabet that the
-string's encoding uses:
+long hexadecimal strings.  All other strings that mix digits, capitals and small
+letters go through a battery of tests, each with the alphabet that the string's
+encoding uses:
 
 * chi-squared: are the alphabet's characters equally frequent?
-* runs: do digits, capitals and small letters change as often as in ordinary
-  names and paths, or as often as in random strings?
 * serial correlation: does a character say something about the next one?
+* runs: do digits, capitals and small letters change more often than in ordinary
+  names and paths of that alphabet?
+* letters: are more of them rare ones than in ordinary words?
 
-Strings that look uniform and uncorrelated count as random if their runs are
-improbable for ordinary text.  How improbable they must be is set per length by
-false-discovery control over all strings of the corpus: short strings, which
-prove little, have to be further out.
+Strings that look uniform and uncorrelated count as random if their runs and
+letters together are improbable for ordinary text.  How improbable they must be
+is set per length by false-discovery control over all strings of the corpus:
+short strings, which prove little, have to be further out.
 
 All work on texts is done by SQL functions.
 """
@@ -38,14 +39,20 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{14,}", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
-MIXED = r"[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]"
+# Whole strings of eight characters or more in which digits, capitals and small
+# letters meet; the tests prove next to nothing about shorter ones.
+_CHARACTER = "[A-Za-z0-9+/_-]"
+MIXED = "[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]"
+CANDIDATE = f"(?<!{_CHARACTER})(?={_CHARACTER}*?(?:{MIXED})){_CHARACTER}{{8,}}"
 SPAN = "array<struct<start: int, end: int, value: string>>"
-# How often neighbours differ in class in ordinary identifiers and paths.
-ORDINARY_CHANGE = 0.2
+# How often neighbours differ in class in ordinary names: those with letters of
+# one case, those with both, and those with marks as well.
+CASE_CHANGE, MIXED_CHANGE, MARKED_CHANGE = 0.1, 0.3, 0.35
+# The letters that make up most of ordinary words, and the share of all others.
+FREQUENT_LETTERS, RARE_SHARE = "etaoinsrhlduc", 0.14
 MAX_DEVIATION = 3.0
 FALSE_DISCOVERIES = 0.01
-BINS_PER_UNIT, BAND_CHARS, MAX_BAND = 20, 8, 12
+BINS_PER_UNIT, BAND_CHARS, MAX_BAND = 20, 4, 24
 
 
 def find_all(text: Column, pattern: str, group: int = 0) -> Column:
@@ -74,10 +81,17 @@ def _alphabet_size(value: Column) -> Column:
             .when(value.rlike("^[0-9A-Za-z]+$"), 62).otherwise(64)).cast("double")
 
 
+def _above(count: Column, n: Column, share: Column) -> Column:
+    """By how many standard deviations ``count`` of ``n`` exceeds a usual share.
+    The arcsine keeps this true for small shares and short strings."""
+    found = F.coalesce(F.try_divide(count, n), share)
+    return 2 * F.sqrt(n) * (F.asin(F.sqrt(found)) - F.asin(F.sqrt(share)))
+
+
 def _battery(span: Column) -> Column:
     """A candidate with its test results: ``uniform`` and ``serial`` are
-    deviations from a random string and ``runs`` from ordinary text, all in
-    standard deviations."""
+    deviations from a random string and ``strange`` (runs and letters) is one
+    from ordinary text, all in standard deviations."""
     value = span["value"]
     n, size = F.length(value).cast("double"), _alphabet_size(value)
     characters = F.split(value, "")
@@ -88,7 +102,9 @@ def _battery(span: Column) -> Column:
     classes = F.translate(value, "bcdefghijklmnopqrstuvwxyzBCDEFGHIJKLMNOPQRSTUVWXYZ123456789/_-",
                           "a" * 25 + "A" * 25 + "0" * 9 + "+++")
     changes = F.length(F.regexp_replace(classes, r"(.)\1*", "$1")) - 1
-    runs = (changes - ORDINARY_CHANGE * (n - 1)) / F.sqrt(ORDINARY_CHANGE * (1 - ORDINARY_CHANGE) * (n - 1))
+    runs = _above(changes, n - 1, F.when(size <= 36, CASE_CHANGE).when(size == 62, MIXED_CHANGE).otherwise(MARKED_CHANGE))
+    letters = F.translate(F.lower(value), "0123456789+/_-", "")
+    rare = _above(F.length(F.translate(letters, FREQUENT_LETTERS, "")), F.length(letters), F.lit(RARE_SHARE))
     codes = F.transform(characters, lambda c: F.ascii(c).cast("double"))
     mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
     centred = F.transform(codes, lambda c: c - mean)
@@ -97,7 +113,7 @@ def _battery(span: Column) -> Column:
                           lambda a, b: a * b)
     serial = F.try_divide(F.aggregate(products, F.lit(0.0), lambda total, c: total + c), spread) * F.sqrt(n)
     return F.struct(span["start"].alias("start"), span["end"].alias("end"), uniform.alias("uniform"),
-                    runs.alias("runs"), F.coalesce(serial, F.lit(99.0)).alias("serial"),
+                    ((runs + rare) / math.sqrt(2)).alias("strange"), F.coalesce(serial, F.lit(99.0)).alias("serial"),
                     F.least(F.floor(n / BAND_CHARS), F.lit(MAX_BAND)).cast("int").alias("band"))
 
 
@@ -124,7 +140,7 @@ def scan(documents: DataFrame, text_column: str = "text") -> DataFrame:
                                   | {"_strings": find_all(text, CANDIDATE)})
     found = found.withColumn("known", F.array_sort(F.concat(
         *(_of_kind(F.col(f"_{kind}"), rank, kind) for rank, kind in enumerate(KINDS)))))
-    others = F.filter("_strings", lambda span: span["value"].rlike(MIXED) & ~F.exists(
+    others = F.filter("_strings", lambda span: ~F.exists(
         "known", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])))
     return found.withColumn("candidates", F.transform(others, _battery)).drop(
         "_strings", *(f"_{kind}" for kind in KINDS))
@@ -135,13 +151,13 @@ def _plausible(candidate: Column) -> Column:
 
 
 def thresholds(scanned: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> dict[int, float]:
-    """By band of lengths, the least ``runs`` deviation at which at most the
+    """By band of lengths, the least ``strange`` deviation at which at most the
     given share of the strings beyond it is expected to be ordinary text.
 
     The corpus is reduced to counts in narrow steps of the deviation, at most a
     few thousand rows, from which the Benjamini-Hochberg limit follows."""
     candidate = F.col("candidate")
-    step = F.greatest(F.lit(-200), F.least(F.lit(1000), F.floor(candidate["runs"] * BINS_PER_UNIT))).cast("int")
+    step = F.greatest(F.lit(-200), F.least(F.lit(1000), F.floor(candidate["strange"] * BINS_PER_UNIT))).cast("int")
     counts = scanned.select(F.explode("candidates").alias("candidate")).groupBy(
         candidate["band"].alias("band"), step.alias("step")).agg(
         F.count("*").alias("tested"), F.count_if(_plausible(candidate)).alias("plausible")).collect()
@@ -162,7 +178,7 @@ def secret_spans(scanned: DataFrame, limits: dict[int, float]) -> DataFrame:
     as ``start``, ``rank``, ``end`` and ``kind``, in order."""
     limit = F.create_map(*(F.lit(value) for item in ({-1: 0.0} | limits).items() for value in item))
     chosen = F.filter("candidates", lambda c: _plausible(c) & F.coalesce(
-        c["runs"] >= F.try_element_at(limit, c["band"]), F.lit(False)))
+        c["strange"] >= F.try_element_at(limit, c["band"]), F.lit(False)))
     random = _of_kind(chosen, len(KINDS), "random")
     return scanned.withColumn("secrets", F.array_sort(F.concat("known", random))).drop("candidates")
 
