@@ -9,7 +9,11 @@ sees a piece when it is new.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from string import punctuation
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # How byte-level tokenizers split a text: English contractions, then letters,
@@ -50,7 +54,7 @@ class ChunkEncoder:
         # White space is cut by what surrounds it, so it is no chunk by itself.
         self._gaps = Recent(limit // 8)
 
-    def encode(self, texts: list[str | None], batch_chars: int = 1 << 20) -> Iterator[bytes]:
+    def encode(self, texts: list[str | None], batch_chars: int = 1 << 22) -> Iterator[bytes]:
         """The ids of every text as bytes, in order; None encodes as empty."""
         batch, chars = [], 0
         for text in texts:
@@ -62,31 +66,48 @@ class ChunkEncoder:
         yield from self._encode_batch(batch)
 
     def _encode_batch(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace(" ", "\0 ").split("\0") for text in texts]
-        self._learn(set().union(*split))
-        out = [list(map(self._memory.known.get, chunks)) for chunks in split]
-        odd = [at for at, (text, found) in enumerate(zip(texts, out)) if None in found or "\0" in text]
+        if not texts:
+            return []
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), " ", "\0 "), "\0")
+        chunks = split.flatten().dictionary_encode()  # each distinct chunk is looked up once
+        distinct, at = chunks.dictionary.to_pylist(), chunks.indices.to_numpy()
+        self._learn(set(distinct))
+        ids = list(map(self._memory.known.get, distinct))
+        joined, ends = pa.array(ids, pa.binary()).take(chunks.indices), split.offsets.to_numpy()
+        _, places, data = joined.buffers()
+        places, data = np.frombuffer(places, np.int32)[ends].tolist(), (data or pa.py_buffer(b"")).to_pybytes()
+        out = [data[start:end] for start, end in zip(places, places[1:])]
+        unknown = np.flatnonzero(np.array([found is None for found in ids])[at])
+        odd = set((np.searchsorted(ends, unknown, "right") - 1).tolist()) | {
+            place for place, text in enumerate(texts) if "\0" in text}
         if odd:
-            whole = [PIECES.findall(texts[at]) for at in odd]
-            pieces = set().union(*whole)
+            whole = {place: PIECES.findall(texts[place]) for place in odd}
+            pieces = set().union(*whole.values())
             gaps = set(filter(str.isspace, pieces))
             self._learn(pieces - gaps)
             new = list(self._gaps.missing(gaps))
             self._gaps.known.update(zip(new, self._encode_many(new)))
-            for at, found in zip(odd, whole):
-                out[at] = [(self._gaps if piece.isspace() else self._memory).known[piece] for piece in found]
-        return [b"".join(found) for found in out]
+            for place, found in whole.items():
+                out[place] = b"".join((self._gaps if piece.isspace() else self._memory).known[piece] for piece in found)
+        return out
 
     def _learn(self, chunks: set[str]) -> None:
         """Remember the ids of all chunks but those that white space touches.
         A chunk of letters alone is a piece; others are put together from the
         ids of their pieces."""
         new = self._memory.missing(chunks)
-        words = {chunk for chunk in new if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha())}
-        mixed = {chunk: PIECES.findall(chunk) for chunk in new - words if _stands_alone(chunk)}
-        pieces = set().union(*mixed.values())
-        pieces = list(words | (pieces.difference(self._memory.known)))
+        words, mixed = set(), {}
+        for chunk in new:
+            word = chunk.rstrip(punctuation)
+            if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+                if word == chunk:
+                    words.add(chunk)
+                else:
+                    mixed[chunk] = word, chunk[len(word):]
+            elif _stands_alone(chunk):
+                mixed[chunk] = PIECES.findall(chunk)
         known = self._memory.known
+        pieces = list(words.union(piece for found in mixed.values() for piece in found if piece not in known))
         known.update(zip(pieces, self._encode_many(pieces)))
         known.update({chunk: b"".join(map(known.__getitem__, found)) for chunk, found in mixed.items()})
 
