@@ -25,7 +25,7 @@ from clickmart.llm.tables import corpus_table
 from clickmart.llm.words import letter_words, small_batches
 
 SAMPLES = 64
-MAX_BLOCKS, BLOCK_ROWS = 100_000, 500
+MAX_BLOCKS, BLOCK_ROWS, ID_RANGES = 100_000, 500, 100
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _STREAMS = np.arange(1, 3 * SAMPLES + 1, dtype=np.uint64) * _GOLDEN
 
@@ -102,12 +102,21 @@ def with_next(documents: DataFrame) -> DataFrame:
     """The rows in blocks of descending ``doc_id``, each block followed by the
     first row of the next one (``ahead`` is 1), and the last by the very first.
 
-    A block is a range of ids.  There are at most ``MAX_BLOCKS`` of them, so
-    the table of their first ids is small enough to broadcast."""
-    low, high, rows = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // max(1, min(MAX_BLOCKS, rows // BLOCK_ROWS))))
-    blocked = documents.withColumn("block", F.coalesce(
-        F.expr(f"({high or 0}L - doc_id) div {width}L"), F.lit(MAX_BLOCKS + 1).cast("long")))
+    A block is a range of ids: the ids are first cut at ``ID_RANGES`` quantiles
+    and then evenly between them, so a few ids far from all others do not widen
+    the other blocks.  There are about ``MAX_BLOCKS`` at most, so the table of
+    their first ids is small enough to broadcast."""
+    quantiles = F.percentile_approx("doc_id", [at / ID_RANGES for at in range(ID_RANGES + 1)])
+    low, high, cuts, rows = documents.agg(F.min("doc_id"), F.max("doc_id"), quantiles, F.count("*")).first()
+    lows = sorted({low or 0, high or 0, *(cuts or [])})
+    each = -(-min(MAX_BLOCKS, rows // BLOCK_ROWS + 1) // ID_RANGES)
+    widths = [max(1, -(-(after - first) // each)) for first, after in zip(lows, [*lows[1:], lows[-1] + 1])]
+    ranges = F.array(*(F.struct(F.lit(at * each).cast("long").alias("block"), F.lit(first).cast("long").alias("low"),
+                                F.lit(width).cast("long").alias("width"))
+                       for at, (first, width) in enumerate(zip(lows, widths))))
+    found = documents.withColumn("range", F.element_at(F.filter(ranges, lambda part: part["low"] <= F.col("doc_id")), -1))
+    blocked = found.withColumn("block", F.when(F.col("doc_id").isNull(), F.lit(1).cast("long")).otherwise(
+        F.expr("-(range.block + (doc_id - range.low) div range.width)"))).drop("range")
     order = Window.orderBy("block")
     first = blocked.groupBy("block").agg(F.max("doc_id").alias("first_id")).select(
         "first_id", F.coalesce(F.lag("block").over(order), F.max("block").over(

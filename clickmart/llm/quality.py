@@ -24,6 +24,7 @@ from clickmart.llm.words import small_batches
 
 BUCKETS = 1 << 14
 MAX_SAMPLE = 4000
+BLOCK_WORDS = 1000
 START_ACCURACY = 0.8
 _SHAPES = bytes(65 if 65 <= byte <= 90 else 97 if 97 <= byte <= 122 or byte >= 128 else 48 if 48 <= byte <= 57 else byte
                 for byte in range(256))
@@ -36,7 +37,11 @@ def labellers(text: Column) -> dict[str, Column]:
     capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
     spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
     words = F.slice(F.split(text, " "), 1, 1 << 30)
-    distinct = F.size(F.array_distinct(words)) / F.size(words)
+    # Longer texts repeat more words by nature, so distinct ones are counted in
+    # blocks of equal size.
+    distinct = F.transform(F.array(words), lambda held: F.aggregate(
+        F.sequence(F.lit(1), F.size(held), F.lit(BLOCK_WORDS)), F.lit(0),
+        lambda total, at: total + F.size(F.array_distinct(F.slice(held, at, BLOCK_WORDS)))) / F.size(held))[0]
 
     def vote(bad: Column, good: Column) -> Column:
         return F.when(bad, 0).when(good, 1).otherwise(-1)
@@ -46,7 +51,7 @@ def labellers(text: Column) -> dict[str, Column]:
         "capitals": vote(capitals > 0.3 * n, capitals < 0.08 * n),
         "word_length": vote((spaces * 14 < n) | (spaces * 3 > n), (spaces * 9 > n) & (spaces * 4 < n)),
         "length": vote(n < 40, n > 400),
-        "repetition": vote((distinct < 0.35) & (n < 20_000), (distinct > 0.5) & (n > 200)),
+        "repetition": vote(distinct < 0.35, (distinct > 0.5) & (n > 200)),
         "sentences": vote(~text.contains(".") & (n > 200), text.rlike(r"[a-z]\. [A-Z]|[a-z]\.\n[A-Z]")),
     }
 

@@ -1,5 +1,6 @@
 """Near-duplicates, fingerprints and components against brute force."""
 
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -84,3 +85,19 @@ def test_edits_follow_descending_ids(spark):
     assert len(found) == 8 and found[3]["fingerprint"] == found[4]["fingerprint"]
     assert found[1]["n_chars"] == 0 and found[4]["near_next"] == 1.0
     assert fingerprints.edit_likeness(empty_documents(spark)).count() == 0
+
+
+def test_edited_texts_equal_brute_force(spark):
+    """One id lies far from all others; one text is null, one empty."""
+    texts = {at * 3: prose(at, at % 50) for at in range(1, 1500)} | {10 ** 15: "far off", 9: None, 12: ""}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = by_id(fingerprints.edit_likeness(documents))
+    ids = sorted(texts, reverse=True)
+    for at, after in zip(ids, [*ids[1:], ids[0]]):
+        text, other = texts[at] or "", texts[after] or ""
+        cut = len(text) // 3
+        edited = text[:len(text) - cut] + other[:cut]
+        assert found[at]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest(), at
+        assert found[at]["n_chars"] == len(text)
+    blocks = fingerprints.with_next(documents).groupBy("block").count()
+    assert len(found) == len(ids) and max(row["count"] for row in blocks.collect()) < 100
