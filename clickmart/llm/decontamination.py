@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,11 +148,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     A benchmark larger than ``pass_bytes`` takes several passes over the
     corpus, whose spans are united.  Null texts have no words, an empty
     benchmark matches nothing, and repeated items are found alike.  Rows with
-    the same ``doc_id`` are separate documents if one pass is enough, and
-    are united otherwise."""
+    the same ``doc_id`` are separate documents, repeated rows included."""
     spark = documents.sparkSession
     selected = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    schema = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>, longest long"
+    schema = "doc_id long, same string, n_words long, spans array<struct<start: long, end: long>>, items array<string>, longest long"
     passes = []
     for part in _passes(benchmark, item_column, item_text_column, pass_bytes):
         held = spark.sparkContext.broadcast(Passages(part, window))
@@ -160,25 +160,29 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
             passages = held.value
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             for batch in small_batches(batches):
-                found = match_shard(batch.column(1).to_pylist(), passages)
+                texts = batch.column(1).to_pylist()
+                found = match_shard(texts, passages)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0), pa.array([row[0] for row in found], pa.int64()),
+                    batch.column(0), pa.array([xxhash.xxh3_128_hexdigest(text or "") for text in texts], pa.string()), pa.array([row[0] for row in found], pa.int64()),
                     pa.array([[{"start": a, "end": b} for a, b in row[1]] for row in found], kind),
                     pa.array([sorted({passages.names[item] or "" for item in row[2]}) for row in found],
                              pa.list_(pa.string())),
                     pa.array([row[3] for row in found], pa.int64()),
-                ], ["doc_id", "n_words", "spans", "items", "longest"])
+                ], ["doc_id", "same", "n_words", "spans", "items", "longest"])
 
         passes.append(selected.mapInArrow(search, schema))
     if len(passes) == 1:
-        return passes[0]
+        return passes[0].drop("same")
     united = passes[0]
     for found in passes[1:]:
         united = united.unionByName(found)
-    return united.groupBy("doc_id").agg(
+    # Every pass finds each row once, so equal rows are counted and given back.
+    copies = (F.count("*") / len(passes)).cast("int")
+    return united.groupBy("doc_id", "same").agg(
         F.max("n_words").alias("n_words"), _united(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.max("longest").alias("longest"))
+        F.max("longest").alias("longest"), copies.alias("copies")).select(
+        "doc_id", "n_words", "spans", "items", "longest", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("col")
 
 
 def _united(spans):

@@ -32,6 +32,7 @@ from pyspark.sql.window import Window
 from clickmart.llm.chunks import ChunkEncoder
 from clickmart.llm.tables import corpus_table
 from clickmart.session import run_folder
+from clickmart.sources.fs import qualified
 
 MASK_DELTA = 0xA282EAD8
 HEADER = struct.Struct("<QI")
@@ -66,9 +67,12 @@ def unframe(data: memoryview) -> memoryview:
 
 
 def _open_folder(folder: str):
+    """The file system and path of a folder that is named with its scheme."""
     from pyarrow import fs
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
-        fs.LocalFileSystem(), folder)
+    scheme, _, path = folder.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{path}")
 
 
 def write_token_records(documents: DataFrame, folder: str, tokenizer_json: bytes, end_id: int = 2,
@@ -87,7 +91,7 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer_json: bytes
     tokenizer = spark.sparkContext.broadcast(tokenizer_json)
     ordered = (documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    data_folder = f"{folder}/records"
+    data_folder = f"{qualified(spark, folder)}/records"  # the store that the index goes to
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
@@ -177,7 +181,7 @@ def read_token_records(index: DataFrame, folder: str, run_bytes: int = 16 << 20)
 
     Neighbouring records are fetched in one read of up to ``run_bytes``.
     Every checksum is verified; a damaged record fails the job."""
-    data_folder = f"{folder}/records"
+    data_folder = f"{qualified(index.sparkSession, folder)}/records"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _open_folder(data_folder)
