@@ -41,6 +41,11 @@ class Recent:
         return new
 
 
+# Encoders that this process keeps for its later tasks, by vocabulary.  Tasks that
+# remember much themselves clear them first, so that the two do not add up.
+kept_encoders: dict[bytes, ChunkEncoder] = {}
+
+
 class ChunkEncoder:
     """Encodes texts; ``encode_many`` maps pieces to their ids as bytes.
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm.chunks import ChunkEncoder
+from clickmart.llm.chunks import ChunkEncoder, kept_encoders
 from clickmart.llm.tables import corpus_table
 
 _MAX_PAIRS = 1_000_000
@@ -138,8 +138,13 @@ class PrefixEncoding:
         return out[::-1]
 
 
-@cache
 def _encoder(ranks_file: bytes) -> ChunkEncoder:
+    if ranks_file not in kept_encoders:
+        kept_encoders[ranks_file] = _new_encoder(ranks_file)
+    return kept_encoders[ranks_file]
+
+
+def _new_encoder(ranks_file: bytes) -> ChunkEncoder:
     bpe = PrefixBpe(parse_ranks(ranks_file))
 
     held = PrefixEncoding(bpe)
@@ -162,41 +167,50 @@ def _tokens(ranks_file: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in parse_ranks(ranks_file).items()}
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks_file: bytes) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(ranks_file)
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            part = batch.slice(start, 1000)
+            ids = pa.array(list(encoder.encode(part.column(1).to_pylist())), pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks_file: bytes) -> Iterator[pa.RecordBatch]:
+    token = _tokens(ranks_file).__getitem__
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            part = batch.slice(start, 1000)
+            texts = [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist()))
+                     for ids in part.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                             [*part.schema.names, "decoded"])
+
+
 def encode_texts(documents: DataFrame, ranks_file: bytes, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+                 text_column: str = "text", decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, each whole text's token ids as little-endian
     32-bit integers.  A null or empty text has no ids; rows keep their number,
-    repeated ones included."""
+    repeated ones included.
+
+    ``decode`` adds ``decoded`` as ``decode_ids`` does, in the same Python
+    process: one that only decodes would later encode as well, and each that
+    encodes keeps hundreds of megabytes of known words."""
     ranks = documents.sparkSession.sparkContext.broadcast(ranks_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                ids = pa.array(list(encoder.encode(part.column(1).to_pylist())), pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+        encoded = _encoded(batches, ranks.value)
+        return _decoded(encoded, ranks.value) if decode else encoded
 
     return documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")
-                            ).mapInArrow(encode, "doc_id long, ids binary")
+                            ).mapInArrow(encode, "doc_id long, ids binary" + ", decoded binary" * decode)
 
 
 def decode_ids(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     """Add ``decoded``, the bytes that each row's ``ids`` stand for."""
     ranks = encoded.sparkSession.sparkContext.broadcast(ranks_file)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _tokens(ranks.value).__getitem__
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                texts = [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist()))
-                         for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
-                                                 [*part.schema.names, "decoded"])
-
     fields = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
-    return encoded.mapInArrow(decode, f"{fields}, decoded binary")
+    return encoded.mapInArrow(lambda batches: _decoded(batches, ranks.value), f"{fields}, decoded binary")
 
 
 def _ranks_file(tokenizer_dir: str | None) -> bytes:
@@ -208,7 +222,7 @@ def encoding_digests(documents: DataFrame, tokenizer_dir: str | None = None) ->
     """Encode and decode every text; per document its number of ids and the
     digests of the ids and of the decoded bytes."""
     ranks = _ranks_file(tokenizer_dir)
-    return decode_ids(encode_texts(documents, ranks), ranks).select(
+    return encode_texts(documents, ranks, decode=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm.chunks import Recent
+from clickmart.llm.chunks import Recent, kept_encoders
 from clickmart.llm.tables import corpus_table, stored
 from clickmart.llm.words import letter_words, small_batches
 
@@ -182,23 +182,25 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 6
     return train_model([(row["text"], int(row["toxic"])) for row in rows])
 
 
+def score_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``score`` of batches of ids and texts."""
+    kept_encoders.clear()
+    kinds = Recent(300_000)
+    for batch in small_batches(batches):
+        split = [letter_words(text) for text in batch.column(1).to_pylist()]
+        new = kinds.missing(set().union(*split))
+        kinds.known.update(zip(new, map(model.dictionaries.kind, new)))
+        found = kinds.known.__getitem__
+        scores = [model.probability(np.fromiter(map(found, words), int, len(words))) for words in split]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the whole text is toxic.
     Null and empty texts get the score of a text without toxic words."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, kinds = shared.value, Recent(300_000)
-        for batch in small_batches(batches):
-            split = [letter_words(text) for text in batch.column(1).to_pylist()]
-            new = kinds.missing(set().union(*split))
-            kinds.known.update(zip(new, map(model.dictionaries.kind, new)))
-            found = kinds.known.__getitem__
-            scores = [model.probability(np.fromiter(map(found, words), int, len(words))) for words in split]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
-
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        score, "doc_id long, score double")
+        lambda batches: score_batches(batches, shared.value), "doc_id long, score double")
 
 
 def held_out(doc_id: str = "doc_id"):

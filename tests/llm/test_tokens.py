@@ -6,13 +6,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from helpers import by_id, empty_documents, odd_documents
 from tokenizers import Tokenizer
 
-from clickmart.llm import prefix_bpe, records
-from clickmart.llm.chunks import PIECES
+from clickmart.llm import prefix_bpe, records, toxicity
+from clickmart.llm.chunks import PIECES, kept_encoders
 from clickmart.llm.tables import ship_package
 from clickmart.session import run_folder
 
@@ -75,6 +76,22 @@ def test_encoding_equals_the_library_and_decodes(spark, ranks):
     assert prefix_bpe.encoding_digests(empty_documents(spark)).count() == 0
 
 
+def test_one_process_encodes_and_decodes(spark):
+    ship_package(spark)
+    plan = prefix_bpe.encoding_digests(odd_documents(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_encoders_make_room_for_other_work():
+    """Scoring in a process that has encoded before leaves no encoder there."""
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["some words"])], ["doc_id", "text"])
+    data = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    assert next(prefix_bpe._encoded(iter([batch]), data)).num_rows == 1 and data in kept_encoders
+    model = toxicity.train_model([("some words", 0), ("other words", 1)] * 6)
+    assert sum(scored.num_rows for scored in toxicity.score_batches(iter([batch]), model)) == 1
+    assert not kept_encoders
+
+
 def test_appends_and_edits_equal_encoding_anew(ranks):
     bpe, chance = prefix_bpe.PrefixBpe(ranks), random.Random(4)
     for _ in range(300):
